@@ -6,12 +6,25 @@ Each constant states, over views named after the warehouse tables, what the matc
 
 from __future__ import annotations
 
-# Shared CTEs: parsed long rows and the tagged frame (first failing rule or null).
-TAGGED_ROWS_CTES = r"""
+
+def tagged_rows_ctes(source: str = "pos_sales_wide", carry: str = "", first_rule: str = "") -> str:
+    """CTEs ending in ``tagged`` and ``clean`` over the wide lines in relation ``source``.
+
+    ``carry`` names extra line columns (comma-led, e.g. ", is_dup") kept out of the measures and
+    carried to the long rows; ``first_rule`` is an optional leading ``WHEN ... THEN ...`` branch.
+    """
+    return (
+        _TAGGED_ROWS_TEMPLATE.replace("{source}", source)
+        .replace("{carry}", carry)
+        .replace("{first_rule}", first_rule)
+    )
+
+
+_TAGGED_ROWS_TEMPLATE = r"""
 WITH dated AS (
     SELECT *,
         trim(datum, ' ' || chr(9)) AS d_t
-    FROM pos_sales_wide
+    FROM {source}
 ), dated2 AS (
     SELECT *,
         CASE
@@ -34,12 +47,12 @@ WITH dated AS (
 ), unpivoted AS (
     SELECT * FROM wide_dated UNPIVOT INCLUDE NULLS (
         cantidad_raw FOR measure IN (COLUMNS(* EXCLUDE (upload_id, pos_id, received_at, datum, sale_year,
-            sale_month, sale_hour, weekday_name, fecha)))
+            sale_month, sale_hour, weekday_name, fecha{carry})))
     )
 ), long_all AS (
     SELECT upload_id, pos_id, received_at, datum AS fecha_raw, fecha, sale_year AS anio,
         sale_month AS mes, sale_hour AS hora, weekday_name AS dia_semana,
-        upper(measure) AS codigo_atc, cantidad_raw,
+        upper(measure) AS codigo_atc, cantidad_raw{carry},
         trim(cantidad_raw, ' ' || chr(9)) AS q_t
     FROM unpivoted
 ), long_parsed AS (
@@ -56,7 +69,7 @@ WITH dated AS (
     FROM long_all
 ), row_tagged AS (
     SELECT *,
-        CASE
+        CASE {first_rule}
             WHEN codigo_atc IS NULL OR codigo_atc NOT IN ('M01AB', 'M01AE', 'N02BA', 'N02BE', 'N05B', 'N05C', 'R03', 'R06')
                 THEN 'Invalid ATC Code'
             WHEN quantity_status = 'invalid' THEN 'Invalid Quantity'
@@ -86,6 +99,9 @@ WITH dated AS (
 )
 """
 
+# Shared CTEs: parsed long rows and the tagged frame (first failing rule or null).
+TAGGED_ROWS_CTES = tagged_rows_ctes()
+
 UNPIVOT_WIDE_TO_LONG_SQL = TAGGED_ROWS_CTES + """
 SELECT upload_id, pos_id, received_at, fecha_raw, anio, mes, hora, dia_semana, codigo_atc, cantidad_raw
 FROM long_all
