@@ -196,3 +196,36 @@ FROM tagged WHERE rejection_reason IS NOT NULL
 GROUP BY codigo_atc
 ORDER BY "Count", codigo_atc
 """
+
+_REASON_COUNTS = TAGGED_ROWS_CTES + """
+, counts AS (
+    SELECT count(*) AS n_all, count(*) FILTER (WHERE rejection_reason IS NULL) AS n_clean,
+        count(*) FILTER (WHERE rejection_reason = 'Invalid ATC Code') AS n1,
+        count(*) FILTER (WHERE rejection_reason = 'Invalid Quantity') AS n2,
+        count(*) FILTER (WHERE rejection_reason = 'Negative Sales') AS n3,
+        count(*) FILTER (WHERE rejection_reason = 'Invalid Date Format') AS n4,
+        count(*) FILTER (WHERE rejection_reason = 'Statistical Outlier (Z-Score > 3)') AS n5
+    FROM tagged
+), audit AS (
+    SELECT list_filter([
+        CASE WHEN n1 > 0 THEN 'Removed ' || n1 || ' records with invalid ATC codes.' END,
+        CASE WHEN n2 > 0 THEN 'Removed ' || n2 || ' records with invalid quantity.' END,
+        CASE WHEN n3 > 0 THEN 'Removed ' || n3 || ' records with negative sales (possible system error).' END,
+        CASE WHEN n4 > 0 THEN 'Removed ' || n4 || ' records with invalid date format.' END,
+        CASE WHEN n5 > 0 THEN 'Removed ' || n5 || ' records identified as statistical outliers.' END
+    ], lambda x: x IS NOT NULL) AS audit_log, *
+    FROM counts
+)
+"""
+
+RUN_SUMMARY_SQL = _REASON_COUNTS + """
+SELECT n_all AS initial_rows, n_clean AS final_rows, n_all - n_clean AS total_rejected,
+    CASE WHEN n_all = 0 THEN 0.0 ELSE round(100.0 * n_clean / n_all, 2) + 0.0 END AS retention_percentage,
+    audit_log
+FROM audit
+"""
+
+AUDIT_LOG_ENTRIES_SQL = _REASON_COUNTS + """
+SELECT CAST(i - 1 AS INT) AS position, audit_log[i] AS entry
+FROM audit, range(1, len(audit_log) + 1) t(i)
+"""
