@@ -41,7 +41,7 @@ SELECT anio, mes, codigo_atc,
     round(previous_month_sales, 2) + 0.0 AS prev_month_sales_volume,
     round(mom_growth_percentage, 2) + 0.0 AS mom_growth_percentage
 FROM measured
-ORDER BY anio, mes, sales_volume DESC, codigo_atc
+ORDER BY anio NULLS FIRST, mes NULLS FIRST, sales_volume DESC NULLS LAST, codigo_atc
 """
 
 TOP_CODES_PER_MONTH_SQL = TAGGED_ROWS_CTES + _MONTHLY + """
@@ -146,5 +146,5 @@ SELECT region, anio, mes, codigo_atc,
     CASE WHEN prev IS NULL THEN 0.0 ELSE round((total_sales - prev) * 100.0 / NULLIF(prev, 0), 2) + 0.0 END
         AS mom_growth_percentage
 FROM rmeasured
-ORDER BY region, anio, mes, sales_volume DESC, codigo_atc
+ORDER BY region, anio NULLS FIRST, mes NULLS FIRST, sales_volume DESC NULLS LAST, codigo_atc
 """
