@@ -70,15 +70,11 @@ def sales_date(raw: Column | str) -> Column:
     t = strip_padding(raw)
     iso = t.rlike(ISO_DATE_PATTERN)
     us = t.rlike(US_DATE_PATTERN)
-    year = F.when(iso, F.regexp_extract(t, ISO_DATE_PATTERN, 1)).when(
-        us, F.regexp_extract(t, US_DATE_PATTERN, 3)
-    ).cast("int")
-    month = F.when(iso, F.regexp_extract(t, ISO_DATE_PATTERN, 2)).when(
-        us, F.regexp_extract(t, US_DATE_PATTERN, 1)
-    ).cast("int")
-    day = F.when(iso, F.regexp_extract(t, ISO_DATE_PATTERN, 3)).when(
-        us, F.regexp_extract(t, US_DATE_PATTERN, 2)
-    ).cast("int")
+    # Both forms split into three numbers on '-' or '/', after dropping an optional time of day.
+    parts = F.split(F.substring_index(t, " ", 1), "[-/]")
+    year = F.when(iso, parts[0]).when(us, parts[2]).cast("int")
+    month = F.when(iso, parts[1]).when(us, parts[0]).cast("int")
+    day = F.when(iso, parts[2]).when(us, parts[1]).cast("int")
     # Nested CASE keeps make_date away from impossible months and years (it raises under ANSI).
     plausible = year.between(MIN_YEAR, MAX_YEAR) & month.between(1, 12) & (day >= 1)
     month_start = F.make_date(year, month, F.lit(1))

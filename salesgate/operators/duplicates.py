@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesgate.operators.reshape import quote
 
 # Columns that say where a line came from rather than what it says.
-ORIGIN_COLUMNS = ("upload_id", "received_at")
+ORIGIN_COLUMNS = ("upload_id", "received_at", "line_id")
 
 
 def line_key_columns(wide: DataFrame, origin: Sequence[str] = ORIGIN_COLUMNS) -> list[str]:
@@ -49,18 +49,18 @@ def duplicate_summary_by_pos(wide: DataFrame) -> DataFrame:
 def flag_duplicate_lines(wide: DataFrame, flag: str = "is_duplicate") -> DataFrame:
     """Add a boolean ``flag``: true for every line of a group except its first.
 
-    Each line gets a stable id; the first line of a group is the minimum of (received_at,
-    upload_id, id). The group minimum is aggregated (map-side combined) and joined back with
-    null-safe equality on the key; adaptive execution splits a skewed key on the large side.
+    ``wide`` must carry the stable ``line_id`` assigned at the scan (see ``with_line_id``); the
+    first line of a group is the minimum of (received_at, upload_id, line_id). The group minimum
+    is aggregated (map-side combined) and joined back with null-safe equality on the key;
+    adaptive execution splits a skewed key on the large side.
     """
     keys = line_key_columns(wide)
-    lines = wide.withColumn("_line_id", F.monotonically_increasing_id())
     renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
-    firsts = lines.groupBy(*[F.col(quote(k)).alias(renamed[k]) for k in keys]).agg(
-        F.min(F.struct("received_at", "upload_id", "_line_id")).alias("_first")
+    firsts = wide.groupBy(*[F.col(quote(k)).alias(renamed[k]) for k in keys]).agg(
+        F.min(F.struct("received_at", "upload_id", "line_id")).alias("_first")
     )
     cond = [F.col(quote(k)).eqNullSafe(F.col(renamed[k])) for k in keys]
-    joined = lines.join(firsts, cond, "inner")
-    return joined.withColumn(flag, F.col("_line_id") != F.col("_first._line_id")).drop(
-        "_line_id", "_first", *renamed.values()
+    joined = wide.join(firsts, cond, "inner")
+    return joined.withColumn(flag, F.col("line_id") != F.col("_first.line_id")).drop(
+        "_first", *renamed.values()
     )

@@ -104,10 +104,11 @@ def rejection_extract(tagged: DataFrame) -> DataFrame:
         .when(F.col(REASON) == F.lit(REASON_OUTLIER), F.date_format("fecha", "yyyy-MM-dd"))
         .otherwise(F.col("fecha_raw"))
     )
+    extra = [c for c in ("line_id", "_draw") if c in tagged.columns]
     return tagged.where(F.col(REASON).isNotNull()).select(
         fecha.alias("fecha"),
         "anio", "mes", "hora", "dia_semana", "codigo_atc", "cantidad_vendida", REASON,
-        "fecha_raw", "cantidad_raw", "pos_id", "upload_id",
+        "fecha_raw", "cantidad_raw", "pos_id", "upload_id", *extra,
     )
 
 

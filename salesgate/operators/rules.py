@@ -26,7 +26,12 @@ from salesgate.constants import (
     ZSCORE_THRESHOLD,
 )
 from salesgate.functions.numeric import zscore
-from salesgate.functions.parsing import QUANTITY_INVALID, quantity_status, quantity_value
+from salesgate.functions.parsing import (
+    QUANTITY_INVALID,
+    QUANTITY_NUMBER,
+    quantity_status,
+    strip_padding,
+)
 from salesgate.operators.reshape import unpivot_wide_to_long, with_sales_date
 
 QTY = "cantidad_vendida"
@@ -39,8 +44,11 @@ def long_rows(wide: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     dated = with_sales_date(wide)
     long = unpivot_wide_to_long(dated, WIDE_IDENTIFIERS, carry=["fecha", *carry])
-    return long.withColumn("quantity_status", quantity_status(F.col("cantidad_raw"))).withColumn(
-        QTY, quantity_value(F.col("cantidad_raw"))
+    # The status is computed once; the value only casts texts already known to be numbers.
+    with_status = long.withColumn("quantity_status", quantity_status(F.col("cantidad_raw")))
+    number = F.col("quantity_status") == F.lit(QUANTITY_NUMBER)
+    return with_status.withColumn(
+        QTY, F.when(number, strip_padding(F.col("cantidad_raw")).try_cast("double"))
     )
 
 
@@ -140,16 +148,18 @@ def quarantine(
     catalog: Sequence[str] = APPROVED_CODES,
     threshold: float = ZSCORE_THRESHOLD,
     duplicate_flag: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The tagged frame: every long row with the first rule it fails, or a null reason.
 
     With ``duplicate_flag`` naming a boolean column of ``wide``, lines flagged there are rejected as
     duplicates before any other rule sees them (so the outlier statistics leave them out).
+    ``keep`` names further line columns (such as a line id) to carry to the output.
     """
-    carry = [duplicate_flag] if duplicate_flag else []
+    carry = ([duplicate_flag] if duplicate_flag else []) + list(keep)
     long = long_rows(wide, carry=carry)
     earlier = (
         F.when(F.col(duplicate_flag), F.lit(REASON_DUPLICATE)) if duplicate_flag else None
     )
     tagged = tag_outliers(tag_row_rules(long, catalog, earlier), threshold)
-    return tagged.select(*TAGGED_COLUMNS)
+    return tagged.select(*TAGGED_COLUMNS, *keep)

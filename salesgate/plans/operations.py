@@ -335,7 +335,13 @@ def rejection_review_sample(
     """
     from pyspark.sql import Window
 
-    rows = rejection_extract(spark, tables_dir).withColumn("_draw", F.rand(seed))
-    w = Window.partitionBy(REASON).orderBy("_draw")
+    tagged = rules.quarantine(wide_sales(spark, tables_dir, line_ids=True), keep=["line_id"])
+    rows = reports.rejection_extract(tagged.withColumn("_draw", _occurrence_draw(seed)))
+    w = Window.partitionBy(REASON).orderBy("_draw", "line_id", "codigo_atc")
     picked = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= per_reason)
     return picked.select("pos_id", "upload_id", "fecha_raw", "codigo_atc", "cantidad_raw", REASON)
+
+
+def _occurrence_draw(seed: int) -> Column:
+    """A seeded pseudo-random key per long-row occurrence (line id and measure), stable across runs."""
+    return F.xxhash64(F.lit(seed), F.col("line_id"), F.col("codigo_atc"))

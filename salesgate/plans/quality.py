@@ -125,8 +125,8 @@ def quarantine_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_with_duplicate_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule chain with the duplicate check first: repeated lines are rejected before anything else."""
-    flagged = flag_duplicate_lines(wide_sales(spark, tables_dir), "is_duplicate")
-    return rules.quarantine(flagged, duplicate_flag="is_duplicate").select(*TAGGED_COLUMNS)
+    flagged = flag_duplicate_lines(wide_sales(spark, tables_dir, line_ids=True), "is_duplicate")
+    return rules.quarantine(flagged.drop("line_id"), duplicate_flag="is_duplicate").select(*TAGGED_COLUMNS)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
