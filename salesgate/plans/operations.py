@@ -20,7 +20,7 @@ from salesgate.operators.duplicates import duplicate_summary_by_pos
 from salesgate.operators.reshape import measure_columns, quote, with_sales_date
 from salesgate.constants import WIDE_IDENTIFIERS
 from salesgate.plans.quality import rejection_extract, tagged_rows
-from salesgate.sources.tables import points_of_sale, rejection_reviews, uploads, wide_sales
+from salesgate.sources.tables import atc_catalog, points_of_sale, rejection_reviews, uploads, wide_sales
 
 REASON = "rejection_reason"
 
@@ -345,3 +345,36 @@ def rejection_review_sample(
 def _occurrence_draw(seed: int) -> Column:
     """A seeded pseudo-random key per long-row occurrence (line id and measure), stable across runs."""
     return F.xxhash64(F.lit(seed), F.col("line_id"), F.col("codigo_atc"))
+
+
+def listing_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales recorded for catalog codes on days outside their listing window, a compliance risk.
+
+    Long rows with a parsed date and a quantity above zero are matched to the master catalog on
+    the code; a row violates when its date is before ``listed_on`` or after ``delisted_on``.
+    The rows are first summed per (code, sales date), so the catalog join sees one row per code
+    and day. One row per code with a violation: lines, total quantity and the first and last
+    violating days.
+    """
+    long = rules.long_rows(wide_sales(spark, tables_dir))
+    sold = long.where(F.col("fecha").isNotNull() & (F.col("cantidad_vendida") > 0))
+    per_day = sold.groupBy("codigo_atc", "fecha").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cantidad_vendida").alias("q")
+    )
+    catalog = atc_catalog(spark, tables_dir).select(
+        F.col("atc_code").alias("codigo_atc"), "drug_group", "approved", "listed_on", "delisted_on"
+    )
+    joined = per_day.join(catalog, "codigo_atc", "inner")
+    outside = (F.col("fecha") < F.col("listed_on")) | (
+        F.col("delisted_on").isNotNull() & (F.col("fecha") > F.col("delisted_on"))
+    )
+    return (
+        joined.where(outside)
+        .groupBy("codigo_atc", "drug_group", "approved")
+        .agg(
+            F.sum("n").cast("long").alias("lines"),
+            F.sum("q").alias("total_quantity"),
+            F.min("fecha").alias("first_fecha"),
+            F.max("fecha").alias("last_fecha"),
+        )
+    )

@@ -193,3 +193,12 @@ OUTLIER_FROZEN_STATISTICS_SQL = TAGGED_ROWS_CTES + """
 )
 SELECT *, coalesce(abs(z_score) > 3, false) AS is_outlier FROM fz
 """
+
+LISTING_WINDOW_VIOLATIONS_SQL = TAGGED_ROWS_CTES + """
+SELECT l.codigo_atc, k.drug_group, k.approved, count(*) AS lines, sum(l.cantidad_vendida) AS total_quantity,
+    min(l.fecha) AS first_fecha, max(l.fecha) AS last_fecha
+FROM long_parsed l JOIN atc_catalog k ON l.codigo_atc = k.atc_code
+WHERE l.fecha IS NOT NULL AND l.cantidad_vendida > 0
+    AND (l.fecha < k.listed_on OR (k.delisted_on IS NOT NULL AND l.fecha > k.delisted_on))
+GROUP BY ALL
+"""
