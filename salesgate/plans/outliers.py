@@ -48,6 +48,32 @@ def _inside(bounds: dict[str, tuple[float | None, float | None]] | None) -> Colu
     return F.coalesce((F.col(QTY) >= lo) & (F.col(QTY) <= hi), F.lit(False))
 
 
+def _from_sums(rows, shift: dict[str, float]) -> tuple[dict[str, float | None], dict[str, float | None]]:
+    """Mean and sample deviation per code from counts and sums of (value - shift) and its square."""
+    mean: dict[str, float | None] = {}
+    sd: dict[str, float | None] = {}
+    for r in rows:
+        code, cnt, s1, s2 = r["codigo_atc"], r["cnt"], r["s1"], r["s2"]
+        if not cnt:
+            mean[code], sd[code] = None, None
+            continue
+        mean[code] = shift[code] + s1 / cnt
+        m2 = max(s2 - s1 * s1 / cnt, 0.0)
+        sd[code] = (m2 / (cnt - 1)) ** 0.5 if cnt >= 2 else None
+    return mean, sd
+
+
+def _moments(values: DataFrame, inside: Column, shift: dict[str, float]):
+    """Mean and sample deviation per code of the (value, occurrences) rows selected by ``inside``."""
+    d = F.col(QTY) - _by_code(shift)
+    rows = values.where(inside).groupBy("codigo_atc").agg(
+        F.sum("n").alias("cnt"),
+        F.sum(F.col("n") * d).alias("s1"),
+        F.sum(F.col("n") * d * d).alias("s2"),
+    ).collect()
+    return _from_sums(rows, shift)
+
+
 def iterative_outlier_trim(
     spark: SparkSession, tables_dir: str, threshold: float = ZSCORE_THRESHOLD
 ) -> DataFrame:
@@ -56,9 +82,10 @@ def iterative_outlier_trim(
     For a fixed mean and deviation, |z| <= threshold keeps an interval of values, so the rows left
     after any number of passes are, per code, exactly the values between two bounds that are
     themselves values of the code. The job therefore checkpoints one compact table of
-    (code, value, occurrences) and runs each pass as two small aggregations over it: the
-    statistics of the values inside the current bounds (shifted by the previous mean for
-    numerical stability), then the count removed and the new bounds. Only per-code numbers
+    (code, value, occurrences) and runs each pass as one small aggregation over it: the count
+    the pass removes, the bounds of what it keeps and the moments of the kept values (shifted by
+    the current mean for numerical stability), which give the next pass's statistics. Only
+    per-code numbers
     (at most one row per catalog code and pass) reach the driver, and each pass's expressions have
     a fixed size. Rows are then labelled with the first pass whose bounds exclude them.
     """
@@ -72,37 +99,32 @@ def iterative_outlier_trim(
     )
     shift = {r["codigo_atc"]: r["m"] for r in values.groupBy("codigo_atc").agg(
         (F.sum(F.col("n") * F.col(QTY)) / F.sum("n")).alias("m")).collect()}
+    mean, sd = _moments(values, F.lit(True), shift)
     bounds: dict[str, tuple[float | None, float | None]] | None = None
     history: list[tuple[int, str, float | None, float | None]] = []
     k = 0
     while True:
         k += 1
         inside = _inside(bounds)
-        c = _by_code(shift)
-        d = F.col(QTY) - c
-        moments = values.where(inside).groupBy("codigo_atc").agg(
-            F.sum("n").alias("cnt"),
-            F.sum(F.col("n") * d).alias("s1"),
-            F.sum(F.col("n") * d * d).alias("s2"),
-        ).collect()
-        mean, sd = {}, {}
-        for r in moments:
-            cnt, s1, s2 = r["cnt"], r["s1"], r["s2"]
-            mean[r["codigo_atc"]] = shift[r["codigo_atc"]] + s1 / cnt
-            m2 = max(s2 - s1 * s1 / cnt, 0.0)
-            sd[r["codigo_atc"]] = (m2 / (cnt - 1)) ** 0.5 if cnt >= 2 else None
         z = zscore(F.col(QTY), _by_code(mean), _by_code(sd))
         removed = rules.outlier_flag(z, threshold)
+        # One aggregation per pass: what this pass removes, the bounds of what it keeps, and the
+        # moments of the kept values, which are the next pass's statistics.
+        d = F.col(QTY) - _by_code(mean)
+        kept_n = F.when(~removed, F.col("n"))
         step = values.where(inside).groupBy("codigo_atc").agg(
             F.sum(F.when(removed, F.col("n")).otherwise(0)).alias("removed"),
             F.min(F.when(~removed, F.col(QTY))).alias("lo"),
             F.max(F.when(~removed, F.col(QTY))).alias("hi"),
+            F.sum(kept_n).alias("cnt"),
+            F.sum(kept_n * d).alias("s1"),
+            F.sum(kept_n * d * d).alias("s2"),
         ).collect()
         if sum(r["removed"] for r in step) == 0:
             break
         bounds = {r["codigo_atc"]: (r["lo"], r["hi"]) for r in step}
         history += [(k, code, lo, hi) for code, (lo, hi) in bounds.items()]
-        shift = {code: mean[code] for code in bounds}
+        mean, sd = _from_sums(step, mean)
     if not history:
         return survivors.where(F.lit(False)).withColumn("pass_number", F.lit(None).cast("int"))
     passes = spark.createDataFrame(
