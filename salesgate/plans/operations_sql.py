@@ -202,3 +202,39 @@ WHERE l.fecha IS NOT NULL AND l.cantidad_vendida > 0
     AND (l.fecha < k.listed_on OR (k.delisted_on IS NOT NULL AND l.fecha > k.delisted_on))
 GROUP BY ALL
 """
+
+_MEASURES = "COLUMNS(* EXCLUDE (upload_id, pos_id, received_at, datum, sale_year, sale_month, sale_hour, weekday_name, dkey))"
+
+RESEND_CHANGES_SQL = (
+    """
+WITH k AS (
+    SELECT DISTINCT *, trim(datum, ' ' || chr(9)) AS dkey FROM pos_sales_wide
+), per_upload AS (
+    SELECT pos_id, dkey, sale_hour, upload_id, count(*) AS n_lines, min(received_at) AS received_at
+    FROM k GROUP BY ALL
+), per_key AS (
+    SELECT pos_id, dkey, sale_hour, count(*) AS n_uploads, max(n_lines) AS max_lines,
+        arg_min(upload_id, (received_at, upload_id)) AS first_upload,
+        arg_max(upload_id, (received_at, upload_id)) AS last_upload
+    FROM per_upload GROUP BY ALL
+), q AS (
+    SELECT * FROM per_key WHERE n_uploads >= 2 AND max_lines = 1
+), first_cells AS (
+    SELECT * FROM (
+        SELECT l.* FROM k l JOIN q ON l.pos_id = q.pos_id AND l.dkey IS NOT DISTINCT FROM q.dkey
+            AND l.sale_hour IS NOT DISTINCT FROM q.sale_hour AND l.upload_id = q.first_upload
+    ) UNPIVOT INCLUDE NULLS (cell FOR measure IN (MEASURES))
+), last_cells AS (
+    SELECT * FROM (
+        SELECT l.* FROM k l JOIN q ON l.pos_id = q.pos_id AND l.dkey IS NOT DISTINCT FROM q.dkey
+            AND l.sale_hour IS NOT DISTINCT FROM q.sale_hour AND l.upload_id = q.last_upload
+    ) UNPIVOT INCLUDE NULLS (cell FOR measure IN (MEASURES))
+)
+SELECT f.pos_id, f.dkey AS datum, f.sale_hour AS hour, upper(f.measure) AS codigo_atc,
+    f.upload_id AS first_upload_id, l.upload_id AS last_upload_id, f.cell AS first_value, l.cell AS last_value
+FROM first_cells f JOIN last_cells l
+    ON f.pos_id = l.pos_id AND f.dkey IS NOT DISTINCT FROM l.dkey AND f.sale_hour IS NOT DISTINCT FROM l.sale_hour
+    AND f.measure = l.measure
+WHERE trim(f.cell, ' ' || chr(9)) IS DISTINCT FROM trim(l.cell, ' ' || chr(9))
+"""
+).replace("MEASURES", _MEASURES)
