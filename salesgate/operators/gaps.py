@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 
 def next_observed_dates(rows: DataFrame, date_col: str = "fecha", keys: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct (keys, day): the next day with data and the distance in days."""
-    days = rows.where(F.col(date_col).isNotNull()).select(*keys, F.col(date_col).alias("fecha")).distinct()
-    w = Window.partitionBy(*keys).orderBy("fecha")
-    nxt = days.withColumn("next_fecha", F.lead("fecha", 1).over(w))
+    """One row per distinct (keys, day): the next day with data and the distance in days.
+
+    A null day sorts first, so it is nobody's next day; it is dropped after the window. Dropping
+    it before would let the optimizer push the null check (and with it the date parsing) down to
+    the scan, parsing every date twice.
+    """
+    days = rows.select(*keys, F.col(date_col).alias("fecha")).distinct()
+    w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("fecha"))
+    nxt = days.withColumn("next_fecha", F.lead("fecha", 1).over(w)).where(F.col("fecha").isNotNull())
     return nxt.withColumn("days_difference", F.datediff("next_fecha", "fecha").cast("int"))
 
 

@@ -119,8 +119,11 @@ def upload_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files received more than three days after the latest sales date they contain."""
-    dated = with_sales_date(wide_sales(spark, tables_dir)).where(F.col("fecha").isNotNull())
-    latest = dated.groupBy("upload_id").agg(F.max("fecha").alias("last_sales_date"))
+    dated = with_sales_date(wide_sales(spark, tables_dir))
+    # max() skips unparsed dates; uploads with none are dropped after the aggregation.
+    latest = dated.groupBy("upload_id").agg(F.max("fecha").alias("last_sales_date")).where(
+        F.col("last_sales_date").isNotNull()
+    )
     joined = uploads(spark, tables_dir).join(latest, "upload_id", "inner")
     lateness = F.datediff(F.to_date("received_at"), F.col("last_sales_date")).cast("int")
     return joined.select(
@@ -130,7 +133,8 @@ def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines_after_pos_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dated after their point of sale closed or before it opened."""
-    dated = with_sales_date(wide_sales(spark, tables_dir)).where(F.col("fecha").isNotNull())
+    dated = with_sales_date(wide_sales(spark, tables_dir))
+    # Lines without a parsed date fail both period conditions below, so they need no filter.
     per_day = dated.groupBy("pos_id", "fecha").agg(F.count(F.lit(1)).alias("n"))
     pos = points_of_sale(spark, tables_dir).select("pos_id", "opened_on", "closed_on")
     joined = per_day.join(pos, "pos_id", "inner")
@@ -357,7 +361,8 @@ def listing_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     violating days.
     """
     long = rules.long_rows(wide_sales(spark, tables_dir))
-    sold = long.where(F.col("fecha").isNotNull() & (F.col("cantidad_vendida") > 0))
+    # Rows without a parsed date fail both window comparisons below, so they need no filter here.
+    sold = long.where(F.col("cantidad_vendida") > 0)
     per_day = sold.groupBy("codigo_atc", "fecha").agg(
         F.count(F.lit(1)).alias("n"), F.sum("cantidad_vendida").alias("q")
     )
