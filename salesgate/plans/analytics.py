@@ -115,20 +115,32 @@ def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_7day_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day clean quantity per code for every calendar day of its history.
 
-    Each code's calendar runs from its first to its last day with data; days without rows are
-    filled in with ``sequence`` and counted as zero. The window holds one row per (code, day).
+    One aggregation per code gathers its days with data into a map (one entry per calendar day,
+    so bounded by the calendar, not by the sales rows); the code's calendar from its first to its
+    last day is generated with ``sequence`` and looked up in that map, so days without rows are
+    filled in without a second pass over the sales. The window then holds one row per (code, day).
     """
-    daily = daily_code_totals(spark, tables_dir).select("fecha", "codigo_atc", "total_quantity")
-    spans = daily.groupBy("codigo_atc").agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"))
-    calendar = spans.select("codigo_atc", F.explode(F.sequence("first", "last")).alias("fecha"))
-    filled = calendar.join(daily.withColumn("has_row", F.lit(1)), ["codigo_atc", "fecha"], "left")
+    daily = daily_code_totals(spark, tables_dir)
+    per_code = daily.groupBy("codigo_atc").agg(
+        F.min("fecha").alias("first"),
+        F.max("fecha").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("fecha", "total_quantity"))).alias("days"),
+    )
+    filled = per_code.select(
+        "codigo_atc", "days", F.explode(F.sequence("first", "last")).alias("fecha")
+    ).select(
+        "codigo_atc",
+        "fecha",
+        F.map_contains_key("days", F.col("fecha")).alias("has_row"),
+        F.element_at("days", F.col("fecha")).alias("total_quantity"),
+    )
     day_no = F.datediff(F.col("fecha"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("codigo_atc").orderBy(day_no).rangeBetween(-6, 0)
     return filled.select(
         "codigo_atc",
         "fecha",
         F.coalesce(F.sum("total_quantity").over(w), F.lit(0.0)).alias("quantity_7d"),
-        F.count("has_row").over(w).cast("int").alias("days_with_data"),
+        F.count(F.when(F.col("has_row"), F.lit(1))).over(w).cast("int").alias("days_with_data"),
     )
 
 
