@@ -3,6 +3,7 @@ against statistics frozen from earlier history."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,7 @@ def iterative_outlier_trim(
         .groupBy("codigo_atc", QTY)
         .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     shift = {r["codigo_atc"]: r["m"] for r in values.groupBy("codigo_atc").agg(
         (F.sum(F.col("n") * F.col(QTY)) / F.sum("n")).alias("m")).collect()}
@@ -125,6 +127,7 @@ def iterative_outlier_trim(
         bounds = {r["codigo_atc"]: (r["lo"], r["hi"]) for r in step}
         history += [(k, code, lo, hi) for code, (lo, hi) in bounds.items()]
         mean, sd = _from_sums(step, mean)
+    values.unpersist()
     if not history:
         return survivors.where(F.lit(False)).withColumn("pass_number", F.lit(None).cast("int"))
     passes = spark.createDataFrame(
