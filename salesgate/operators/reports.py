@@ -11,7 +11,6 @@ from salesgate.constants import (
     AUDIT_ENDINGS,
     REASON_CATALOG,
     REASON_DATE,
-    REASON_DUPLICATE,
     REASON_NEGATIVE,
     REASON_OUTLIER,
     REASON_QUANTITY,
@@ -129,7 +128,3 @@ def rejections_by_code(rejections: DataFrame) -> DataFrame:
         .orderBy(F.asc("Count"), F.asc("codigo_atc"))
     )
 
-
-def duplicate_aware_reasons() -> list[str]:
-    """Rule labels in order when the duplicate check runs first."""
-    return [REASON_DUPLICATE, *RULE_REASONS]

@@ -8,18 +8,17 @@ execution broadcasts them only after measuring them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesgate.constants import APPROVED_CODES, REASON_CATALOG, RULE_REASONS
+from salesgate.constants import APPROVED_CODES, RULE_REASONS, WIDE_IDENTIFIERS
 from salesgate.functions.numeric import round2
 from salesgate.functions.parsing import strip_padding
 from salesgate.functions.text import comparable_label, region_label
 from salesgate.operators import reports, rules
 from salesgate.operators.duplicates import duplicate_summary_by_pos
 from salesgate.operators.reshape import measure_columns, quote, with_sales_date
-from salesgate.constants import WIDE_IDENTIFIERS
-from salesgate.plans.quality import rejection_extract, tagged_rows
+from salesgate.plans.quality import tagged_rows
 from salesgate.sources.tables import atc_catalog, points_of_sale, rejection_reviews, uploads, wide_sales
 
 REASON = "rejection_reason"
@@ -337,8 +336,6 @@ def rejection_review_sample(
     row-number limit is applied per task before the shuffle as well as after it, so a reason
     holding most rejected rows still moves only per_reason rows per task.
     """
-    from pyspark.sql import Window
-
     tagged = rules.quarantine(wide_sales(spark, tables_dir, line_ids=True), keep=["line_id"])
     rows = reports.rejection_extract(tagged.withColumn("_draw", _occurrence_draw(seed)))
     w = Window.partitionBy(REASON).orderBy("_draw", "line_id", "codigo_atc")
