@@ -1,4 +1,7 @@
-"""Small wide-extract frames built inside the tests."""
+"""Small wide-extract frames built inside the tests.
+
+All lines, dates and quantities here are made up for the tests, including the faulty ones.
+"""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from salesgate.functions.parsing import quantity_status, quantity_value, sales_d
 
 
 def test_quantity_status_and_value(spark):
+    # Made-up cell texts, junk included on purpose.
     cases = [
         ("12", "number", 12.0),
         (" 4.5\t", "number", 4.5),
