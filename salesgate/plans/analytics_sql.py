@@ -36,10 +36,10 @@ SELECT anio, mes, codigo_atc, total_sales, previous_month_sales, mom_growth_perc
 
 MONTHLY_SHARE_GROWTH_SQL = TAGGED_ROWS_CTES + _MONTHLY + """
 SELECT anio, mes, codigo_atc,
-    round(total_sales, 2) + 0.0 AS sales_volume,
-    round(market_share_percentage, 2) + 0.0 AS market_share_percentage,
-    round(previous_month_sales, 2) + 0.0 AS prev_month_sales_volume,
-    round(mom_growth_percentage, 2) + 0.0 AS mom_growth_percentage
+    CAST(round(CAST(CAST((total_sales) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS sales_volume,
+    CAST(round(CAST(CAST((market_share_percentage) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS market_share_percentage,
+    CAST(round(CAST(CAST((previous_month_sales) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS prev_month_sales_volume,
+    CAST(round(CAST(CAST((mom_growth_percentage) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS mom_growth_percentage
 FROM measured
 ORDER BY anio NULLS FIRST, mes NULLS FIRST, sales_volume DESC NULLS LAST, codigo_atc
 """
@@ -140,10 +140,10 @@ _REGION = """, regional_rows AS (
 
 MONTHLY_SHARE_GROWTH_BY_REGION_SQL = TAGGED_ROWS_CTES + _REGION + """
 SELECT region, anio, mes, codigo_atc,
-    round(total_sales, 2) + 0.0 AS sales_volume,
-    round(share, 2) + 0.0 AS market_share_percentage,
-    round(prev, 2) + 0.0 AS prev_month_sales_volume,
-    CASE WHEN prev IS NULL THEN 0.0 ELSE round((total_sales - prev) * 100.0 / NULLIF(prev, 0), 2) + 0.0 END
+    CAST(round(CAST(CAST((total_sales) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS sales_volume,
+    CAST(round(CAST(CAST((share) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS market_share_percentage,
+    CAST(round(CAST(CAST((prev) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS prev_month_sales_volume,
+    CASE WHEN prev IS NULL THEN 0.0 ELSE CAST(round(CAST(CAST(((total_sales - prev) * 100.0 / NULLIF(prev, 0)) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 END
         AS mom_growth_percentage
 FROM rmeasured
 ORDER BY region, anio NULLS FIRST, mes NULLS FIRST, sales_volume DESC NULLS LAST, codigo_atc

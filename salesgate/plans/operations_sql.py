@@ -75,7 +75,7 @@ SELECT pos_id, count(*) AS long_rows,
     count(*) FILTER (WHERE rejection_reason = 'Invalid Date Format') AS date_rejections,
     count(*) FILTER (WHERE rejection_reason = 'Statistical Outlier (Z-Score > 3)') AS outlier_rejections,
     count(rejection_reason) AS rejected_rows,
-    round(count(rejection_reason) * 100.0 / count(*), 2) + 0.0 AS rejection_rate_percentage
+    CAST(round(CAST(CAST((count(rejection_reason) * 100.0 / count(*)) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS rejection_rate_percentage
 FROM tagged GROUP BY ALL
 """
 
@@ -104,7 +104,7 @@ REJECTIONS_BY_SOFTWARE_SQL = TAGGED_ROWS_CTES + """
     FROM tagged t LEFT JOIN uploads u USING (upload_id)
 )
 SELECT software, count(*) AS long_rows, count(rejection_reason) AS rejected_rows,
-    round(count(rejection_reason) * 100.0 / count(*), 2) + 0.0 AS rejection_rate_percentage
+    CAST(round(CAST(CAST((count(rejection_reason) * 100.0 / count(*)) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 AS rejection_rate_percentage
 FROM s GROUP BY ALL
 """
 

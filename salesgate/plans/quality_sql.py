@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for the quality-stage queries.
 
+Displayed percentages are rounded the way Spark's ``round`` does it: the double's shortest
+decimal form, as an exact decimal, half away from zero (``+ 0.0`` turns -0.0 into 0.0).
+
 Each constant states, over views named after the warehouse tables, what the matching query in
 ``salesgate.plans.quality`` returns. The tests run them on DuckDB and compare.
 """
@@ -178,7 +181,7 @@ SELECT count(*) AS initial_rows,
     count(*) FILTER (WHERE rejection_reason IS NULL) AS final_rows,
     count(*) FILTER (WHERE rejection_reason IS NOT NULL) AS total_rejected,
     CASE WHEN count(*) = 0 THEN 0.0 ELSE
-        round(100.0 * count(*) FILTER (WHERE rejection_reason IS NULL) / count(*), 2) + 0.0 END
+        CAST(round(CAST(CAST((100.0 * count(*) FILTER (WHERE rejection_reason IS NULL) / count(*)) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 END
         AS retention_percentage
 FROM tagged
 """
@@ -220,7 +223,7 @@ _REASON_COUNTS = TAGGED_ROWS_CTES + """
 
 RUN_SUMMARY_SQL = _REASON_COUNTS + """
 SELECT n_all AS initial_rows, n_clean AS final_rows, n_all - n_clean AS total_rejected,
-    CASE WHEN n_all = 0 THEN 0.0 ELSE round(100.0 * n_clean / n_all, 2) + 0.0 END AS retention_percentage,
+    CASE WHEN n_all = 0 THEN 0.0 ELSE CAST(round(CAST(CAST((100.0 * n_clean / n_all) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) + 0.0 END AS retention_percentage,
     audit_log
 FROM audit
 """
