@@ -22,6 +22,7 @@ from salesgate.operators import reports, rules
 from salesgate.operators import reshape as reshape_ops
 from salesgate.operators.duplicates import flag_duplicate_lines
 from salesgate.sources.tables import wide_sales
+from salesgate.sources.workspace import checkpoint_root
 
 REASON = "rejection_reason"
 
@@ -125,8 +126,13 @@ def quarantine_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_with_duplicate_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule chain with the duplicate check first: repeated lines are rejected before anything else."""
+    checkpoint_root(spark)
     flagged = flag_duplicate_lines(wide_sales(spark, tables_dir, line_ids=True), "is_duplicate")
-    return rules.quarantine(flagged.drop("line_id"), duplicate_flag="is_duplicate").select(*TAGGED_COLUMNS)
+    # The outlier rule reads the lines twice (statistics, then tagging); checkpointing the flagged
+    # lines once keeps the duplicate search (an aggregation and a join over every line) from
+    # running twice.
+    flagged = flagged.drop("line_id").checkpoint(eager=True)
+    return rules.quarantine(flagged, duplicate_flag="is_duplicate").select(*TAGGED_COLUMNS)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
