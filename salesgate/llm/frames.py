@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesgate.sources.workspace import new_run_dir
+
 
 def with_results(
     df: DataFrame,
@@ -52,3 +54,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, at_most: int)
         .dropDuplicates(["doc_id"])
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame under the shared checkpoint folder and read it back.
+
+    This cuts its lineage, survives lost executors, and tells the planner the frame's true size, so
+    that only small ones are broadcast and joins on hot keys can be split.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

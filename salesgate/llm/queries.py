@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgate.llm.frames import hash_fold
+from salesgate.llm.html import extract_main_text
 from salesgate.llm.language import fit_languages, identify_language
+from salesgate.llm.mixing import mix_sources
 from salesgate.llm.quality import fit_quality, score_quality
+from salesgate.llm.reputation import filter_urls, host_of
+from salesgate.llm.secrets import find_secrets
 from salesgate.llm.toxicity import fit_toxicity, score_toxicity
 from salesgate.sources.tables import read_table
 
@@ -37,3 +41,33 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     found = score_quality(docs, model, keep_text=False)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, alone or linked with their other parts."""
+    return find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's verdict by rule or by its host's reputation.
+
+    A page's path names the document that it shows, whose quality label is the page's outcome.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
+    shown = pages.select(
+        host_of("url").alias("host"),
+        F.expr("try_cast(nullif(regexp_extract(url, '://[^?#]*/([0-9]+)', 1), '') as bigint)").alias("doc_id"),
+    )
+    return filter_urls(pages, shown.join(labels, "doc_id")).select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", "n_chars")
