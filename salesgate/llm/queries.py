@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesgate.llm.decontamination import find_leaks
 from salesgate.llm.frames import hash_fold
 from salesgate.llm.html import extract_main_text
 from salesgate.llm.language import fit_languages, identify_language
 from salesgate.llm.mixing import mix_sources
+from salesgate.llm.neighbours import nearest_neighbours
 from salesgate.llm.quality import fit_quality, score_quality
 from salesgate.llm.reputation import filter_urls, host_of
 from salesgate.llm.secrets import find_secrets
@@ -71,3 +73,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     found = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, within a few edits."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
