@@ -10,6 +10,7 @@ from salesgate.llm.frames import hash_fold
 from salesgate.llm.html import extract_main_text
 from salesgate.llm.language import fit_languages, identify_language
 from salesgate.llm.mixing import mix_sources
+from salesgate.llm.near_duplicates import near_duplicates
 from salesgate.llm.neighbours import nearest_neighbours
 from salesgate.llm.quality import fit_quality, score_quality
 from salesgate.llm.reputation import filter_urls, host_of
@@ -84,3 +85,8 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))

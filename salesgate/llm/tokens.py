@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes hashed at once. A longer text is a block of its own.
 BLOCK_BYTES = 1 << 18
+#: Texts in a block at most.
+BLOCK_TEXTS = 1 << 12
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(20)
@@ -125,7 +127,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + BLOCK_TEXTS, len(column))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
