@@ -56,6 +56,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return filled.select("source", "source_size", target.alias("target"))
 
 
+def _fine_bucket(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - 2 * BUCKET_BITS)
+
+
+def _taken(size: Column) -> Column:
+    return size * (F.col("copies") + (F.col("fine") < F.col("limit")).cast("long"))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = 9
 ) -> DataFrame:
@@ -65,17 +73,25 @@ def mix_sources(
     counted). A null source is a source of its own; a null text has size 0 and is never taken.
     Rows of one doc_id are taken alike.
     """
-    hashed = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = stored(
-        docs.select(
-            "doc_id",
-            "source",
-            word_count("text").alias("size"),
-            F.shiftrightunsigned(hashed, 64 - BUCKET_BITS).alias("bucket"),
-            F.shiftrightunsigned(hashed, 64 - 2 * BUCKET_BITS).alias("fine"),
-        ),
-        "mixing-sizes",
-    )
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), _fine_bucket(seed).alias("fine")), "mixing-sizes")
+    mixed = _by_source(sized, _thresholds(sized, weights, share))
+    return mixed.select("doc_id", "size", "source_size", "target", _taken(F.col("size")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = 9) -> DataFrame:
+    """The documents in the mix, each with how many copies of it the mix holds (column copies)."""
+    sized = docs.select("source", word_count("text").alias("size"), _fine_bucket(seed).alias("fine"))
+    plan = _thresholds(stored(sized, "mixing-sizes"), weights, share)
+    plan = plan.select("source", F.col("copies").alias("_copies"), F.col("limit").alias("_limit"))
+    copies = F.col("_copies") + (_fine_bucket(seed) < F.col("_limit")).cast("long")
+    kept = [docs[c] for c in docs.columns if c != "copies"]
+    return _by_source(docs, plan).select(*kept, copies.alias("copies")).where("copies > 0")
+
+
+def _thresholds(sized: DataFrame, weights: tuple[int, ...], share: float) -> DataFrame:
+    """Per source its size and target, the copies that every document gets, and the limit of hash
+    buckets below which documents get one more."""
+    sized = sized.withColumn("bucket", F.shiftright("fine", BUCKET_BITS))
     coarse = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "mixing-histogram")
     targets = source_targets(coarse.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -97,9 +113,7 @@ def mix_sources(
     limits = limits.groupBy("source").agg((F.max("fine") + 1).alias("limit"))
     first = F.shiftleft("bucket", BUCKET_BITS)
     plan = _by_source(edges, limits, "left").withColumn("limit", F.coalesce("limit", first))
-    plan = stored(plan.select("source", "source_size", "target", "copies", "limit"), "mixing-thresholds")
-    taken = F.col("size") * (F.col("copies") + (F.col("fine") < F.col("limit")).cast("long"))
-    return _by_source(sized, plan).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return stored(plan.select("source", "source_size", "target", "copies", "limit"), "mixing-thresholds")
 
 
 def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -255,3 +255,9 @@ def _unconnected(posts: DataFrame, near: DataFrame, sketches: DataFrame) -> Data
         & _could_be_similar("", "_")
     )
     return pairs.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b")).distinct()
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents less those that have a near duplicate with a smaller doc_id in their group."""
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(stored(copies.distinct(), "near-copies"), "doc_id", "left_anti").select(docs.columns)

@@ -81,3 +81,9 @@ def score_quality(docs: DataFrame, model: LinearModel, keep_text: bool = True) -
     are replaced.
     """
     return score_texts(docs, model, keep_text)
+
+
+def keep_good(docs: DataFrame, model: LinearModel) -> DataFrame:
+    """The documents that the model predicts to be good."""
+    kept = docs.columns
+    return score_quality(docs, model).where("predicted = 1").select(kept)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesgate.llm.frames import with_results
@@ -134,7 +135,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", scope: int = SCOPE)
     """Replace every reported span in the texts, keeping all documents; null texts stay null.
 
     The word that names an assigned value stays; endpoints and login names, which matter only beside
-    a secret, stay too.
+    a secret, stay too. A column n_chars is brought up to date.
     """
 
     def clean(text: str) -> str:
@@ -158,4 +159,6 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", scope: int = SCOPE)
         return [pc.replace_with_mask(texts, pa.array(mask_of), cleaned)]
 
     redacted = with_results(docs, "text", T.StructType([docs.schema["text"]]), compute)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return redacted.select(docs.columns)
