@@ -47,7 +47,18 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
-_TEXT_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "escape": '"'}
+#: Texts come back as they were written: padding, quotes and line breaks included.
+_TEXT_OPTIONS = {
+    "header": "true",
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "quoteAll": "true",
+    "nullValue": "\\N",
+    "emptyValue": "",
+}
 
 
 def write_staging(clean: DataFrame, path: str) -> None:

@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has task slots.
-
-    A small file with one row group is read by one task, and the unpivot and text parsing that
-    follow in the same stage would then run on one core. Large inputs have far more splits than
-    slots and pass through untouched, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def with_line_id(df: DataFrame, name: str = "line_id") -> DataFrame:
     """Give every line a stable id, assigned at the scan where row order per split is fixed.
 
@@ -46,7 +33,7 @@ def wide_sales(spark: SparkSession, tables_dir: str, line_ids: bool = False) ->
     wide = read_table(spark, tables_dir, "pos_sales_wide")
     if line_ids:
         wide = with_line_id(wide)
-    return spread_small_scan(wide)
+    return wide
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,16 +44,15 @@ def wide_frame(spark, measures: list[str], rows: list[dict]):
     return spark.createDataFrame(data, schema)
 
 
-def reference_scenario(spark):
-    """21 lines x 3 measures: a negative value, an extreme value, a bad date and an off-catalog column."""
-    rows = []
-    for i in range(21):
-        rows.append(
-            {
-                "datum": f"2023-01-{i + 1:02d}" if i < 20 else "invalid_date",
-                "m01ab": -5 if i == 19 else 10,
-                "n02ba": 5000 if i == 19 else 5,
-                "invalid_atc": 1,
-            }
-        )
-    return wide_frame(spark, ["m01ab", "n02ba", "invalid_atc"], rows)
+def faulty_fortnight(spark):
+    """15 lines x 3 measures, made up: every rule rejects something.
+
+    zz9 is off the catalog (15 rows); n05b has one negative and one unreadable quantity; r03 has one
+    extreme quantity; the last two lines have no real date (4 catalog rows). 23 of 45 rows are clean.
+    """
+    rows = [{"datum": f"2024-06-{day:02d}", "n05b": 8, "r03": 20, "zz9": 2} for day in range(3, 16)]
+    rows += [{"datum": "2024-06-31", "n05b": 8, "r03": 20, "zz9": 2}] * 2
+    rows[3]["n05b"] = -2
+    rows[7]["n05b"] = "abc"
+    rows[5]["r03"] = 9000
+    return wide_frame(spark, ["n05b", "r03", "zz9"], rows)

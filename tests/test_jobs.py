@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from builders import reference_scenario, wide_frame
+from builders import faulty_fortnight, wide_frame
 from salesgate.constants import CLEAN_COLUMNS
 from salesgate.plans import jobs
 from salesgate.sources import files
@@ -32,21 +32,21 @@ def _write(df, folder: str, name: str) -> str:
 
 def test_load_job_twice_keeps_same_rows_and_summary_last(spark):
     folder = tempfile.mkdtemp(prefix="job-")
-    src = _write(reference_scenario(spark), folder, "wide")
+    src = _write(faulty_fortnight(spark), folder, "wide")
     cfg = _config(folder, src)
     first = jobs.run_qa_load_job(spark, cfg)
     second = jobs.run_qa_load_job(spark, cfg)
-    assert spark.table("daily_sales_test").count() == 38
-    assert first.final_rows == second.final_rows == 38
+    assert spark.table("daily_sales_test").count() == 23
+    assert first.final_rows == second.final_rows == 23
     summary = files.read_summary(spark, cfg.reports_dir + "/summary").collect()[0]
-    assert (summary.initial_rows, summary.final_rows, summary.total_rejected) == (63, 38, 25)
-    assert summary.retention_percentage == 60.32
-    assert files.read_rejections(spark, cfg.reports_dir + "/rejections").count() == 25
+    assert (summary.initial_rows, summary.final_rows, summary.total_rejected) == (45, 23, 22)
+    assert summary.retention_percentage == 51.11
+    assert files.read_rejections(spark, cfg.reports_dir + "/rejections").count() == 22
 
 
 def test_clean_run_replaces_rejection_report_with_empty_one(spark):
     folder = tempfile.mkdtemp(prefix="job-")
-    cfg = _config(folder, _write(reference_scenario(spark), folder, "wide"))
+    cfg = _config(folder, _write(faulty_fortnight(spark), folder, "wide"))
     jobs.run_qa_load_job(spark, cfg)
     clean_input = wide_frame(spark, ["m01ab"], [{"datum": f"2023-01-{d:02d}", "m01ab": 3} for d in range(1, 6)])
     cfg2 = _config(folder, _write(clean_input, folder, "wide2"))
@@ -67,7 +67,7 @@ def test_header_only_input_gives_empty_outputs(spark):
 
 def test_missing_identifier_fails_and_writes_no_summary(spark):
     folder = tempfile.mkdtemp(prefix="job-")
-    broken = reference_scenario(spark).drop("pos_id")
+    broken = faulty_fortnight(spark).drop("pos_id")
     with pytest.raises(ValueError):
         jobs.run_qa_load_job(spark, _config(folder, _write(broken, folder, "wide")))
     with pytest.raises(Exception):
@@ -80,11 +80,34 @@ def test_missing_input_fails(spark):
         jobs.run_qa_load_job(spark, _config(folder, f"{folder}/nothing-here"))
 
 
-def test_count_mismatch_raises(spark):
+def test_failed_loads_leave_the_old_rows_served(spark):
     folder = tempfile.mkdtemp(prefix="job-")
     rows = spark.range(5).select(F.col("id").alias("x"))
+    load_and_verify(spark, rows, "kept_test", f"{folder}/first", expected_rows=5)
     with pytest.raises(LoadVerificationError):
-        load_and_verify(spark, rows, "mismatch_test", f"{folder}/t", expected_rows=6)
+        load_and_verify(spark, rows.limit(3), "kept_test", f"{folder}/miscounted", expected_rows=4)
+    broken = rows.select(F.raise_error(F.lit("made up for the test")).cast("long").alias("x"))
+    with pytest.raises(Exception, match="made up for the test"):
+        load_and_verify(spark, broken, "kept_test", f"{folder}/broken", expected_rows=5)
+    assert sorted(r.x for r in spark.table("kept_test").collect()) == [0, 1, 2, 3, 4]
+    load_and_verify(spark, rows.limit(2), "kept_test", f"{folder}/second", expected_rows=2)
+    assert spark.table("kept_test").count() == 2
+    load_and_verify(spark, rows.withColumn("y", F.lit("b")), "kept_test", f"{folder}/wider", expected_rows=5)
+    assert spark.table("kept_test").columns == ["x", "y"]
+
+
+def test_text_files_keep_padding_quotes_and_line_breaks(spark):
+    # Awkward cell texts, made up for the test.
+    folder = tempfile.mkdtemp(prefix="job-")
+    cells = [" bad ", 'a "quoted" one', "two\nlines", "tab\t", "comma, and \\ slash", " \r\n "]
+    wide = wide_frame(spark, ["m01ab"], [{"datum": "2024-06-03", "m01ab": c, "weekday_name": c} for c in cells])
+    outcome = jobs.run_qa_load_job(spark, _config(folder, _write(wide, folder, "wide")))
+    back = files.read_rejections(spark, outcome.rejections_path).collect()
+    assert sorted(r.cantidad_raw for r in back if r.cantidad_raw.strip()) == sorted(c for c in cells if c.strip())
+    good = wide_frame(spark, ["m01ab"], [{"datum": "2024-06-03", "m01ab": 1, "weekday_name": c} for c in cells])
+    cfg = _config(folder + "/s", _write(good, folder, "good"), staging=True)
+    staged = files.read_staging(spark, jobs.run_quality_stage(spark, cfg).staging_path)
+    assert staged.count() == len(cells)
 
 
 def test_missing_rejection_report_reads_as_empty(spark):
@@ -95,18 +118,18 @@ def test_missing_rejection_report_reads_as_empty(spark):
 
 def test_staging_round_trip_and_load(spark):
     folder = tempfile.mkdtemp(prefix="job-")
-    cfg = _config(folder, _write(reference_scenario(spark), folder, "wide"), staging=True)
+    cfg = _config(folder, _write(faulty_fortnight(spark), folder, "wide"), staging=True)
     outcome = jobs.run_quality_stage(spark, cfg)
     staged = files.read_staging(spark, outcome.staging_path)
-    assert staged.columns == CLEAN_COLUMNS and staged.count() == 38
+    assert staged.columns == CLEAN_COLUMNS and staged.count() == 23
     row = jobs.load_staging(spark, outcome.staging_path, "staged_test", f"{folder}/tables").collect()[0]
     again = jobs.load_staging(spark, outcome.staging_path, "staged_test", f"{folder}/tables").collect()[0]
-    assert tuple(row) == tuple(again) == ("staged_test", 38, 38)
+    assert tuple(row) == tuple(again) == ("staged_test", 23, 23)
 
 
 def test_reordered_columns_give_the_same_result(spark):
     folder = tempfile.mkdtemp(prefix="job-")
-    wide = reference_scenario(spark)
+    wide = faulty_fortnight(spark)
     reordered = wide.select(*reversed(wide.columns))
     a = jobs.run_qa_load_job(spark, _config(folder + "/a", _write(wide, folder, "w1")))
     b = jobs.run_qa_load_job(spark, _config(folder + "/b", _write(reordered, folder, "w2")))
@@ -131,11 +154,12 @@ def test_incremental_batches_resume_and_equal_full_run(spark):
     wide = wide_frame(spark, ["m01ab", "zz"], rows)
     uploads = wide.select("upload_id", "pos_id", "received_at").distinct()
     state = f"{folder}/state"
-    # Stop after two batches, then resume.
-    jobs.run_incremental_load(spark, wide, uploads, state, "inc_test", max_batches=2)
-    assert len(jobs.committed_days(spark, state)) == 2
+    # The first days' files have arrived, less one of day 2, which comes late.
+    early = uploads.where("upload_id < 30 and upload_id != 22")
+    jobs.run_incremental_load(spark, wide.join(early, "upload_id", "left_semi"), early, state, "inc_test")
+    assert {r.upload_id for r in jobs.committed_uploads(spark, state).collect()} == {11, 12, 21}
     location = jobs.run_incremental_load(spark, wide, uploads, state, "inc_test")
-    assert len(jobs.committed_days(spark, state)) == 6
+    assert jobs.committed_uploads(spark, state).distinct().count() == 12
     # Rerunning with nothing pending changes nothing.
     assert jobs.run_incremental_load(spark, wide, uploads, state, "inc_test") == location
     got = sorted(tuple(r) for r in spark.read.parquet(location).select(*CLEAN_COLUMNS).collect())
@@ -159,3 +183,12 @@ def test_latest_version_merge_is_idempotent(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
     older = jobs.merge_lines(merged, wide_frame(spark, ["m01ab"], [first]))
     assert sorted(r.upload_id for r in older.collect()) == [2, 3]
+
+
+def test_merging_part_of_an_upload_keeps_its_other_lines(spark):
+    import datetime as dt
+
+    line = {"pos_id": 1, "upload_id": 5, "received_at": dt.datetime(2024, 6, 9), "sale_hour": 0, "m01ab": 5}
+    stored = wide_frame(spark, ["m01ab"], [dict(line, datum=f"2024-06-0{day}") for day in (1, 2, 3)])
+    merged = jobs.merge_lines(stored, wide_frame(spark, ["m01ab"], [dict(line, datum="2024-06-02", m01ab=7)]))
+    assert sorted((r.datum, r.m01ab) for r in merged.collect()) == [("2024-06-01", "5"), ("2024-06-02", "7"), ("2024-06-03", "5")]

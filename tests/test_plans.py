@@ -30,15 +30,3 @@ def test_scan_prunes_columns_for_statistics(spark, data_root):
     # Statistics need the date and the measures, not the receipt time or the weekday.
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("weekday_name" not in s for s in scans)
-
-
-def test_spread_only_touches_scans_with_too_few_splits(spark):
-    from salesgate.sources.tables import spread_small_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    wide_enough = spark.range(0, 1000, 1, slots * 2)
-    assert spread_small_scan(wide_enough) is wide_enough
-    single = spark.range(0, 1000, 1, 1)
-    spread = spread_small_scan(single)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))

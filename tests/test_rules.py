@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from builders import reference_scenario, wide_frame
+from builders import faulty_fortnight, wide_frame
 from salesgate.constants import (
     REASON_CATALOG,
     REASON_DATE,
@@ -21,29 +21,24 @@ def _reasons(tagged):
     return Counter(r[0] for r in tagged.select("rejection_reason").collect())
 
 
-def test_reference_scenario_counts(spark):
-    tagged = rules.quarantine(reference_scenario(spark))
-    got = _reasons(tagged)
-    assert got == {
-        None: 38,
-        REASON_CATALOG: 21,
+def test_every_rule_counts_its_own_rejections(spark):
+    tagged = rules.quarantine(faulty_fortnight(spark))
+    assert _reasons(tagged) == {
+        None: 23,
+        REASON_CATALOG: 15,
+        REASON_QUANTITY: 1,
         REASON_NEGATIVE: 1,
-        REASON_DATE: 2,
+        REASON_DATE: 4,
         REASON_OUTLIER: 1,
     }
     out = tagged.where(F.col("rejection_reason") == REASON_OUTLIER).collect()[0]
-    assert (out["codigo_atc"], out["cantidad_vendida"]) == ("N02BA", 5000.0)
+    assert (out["codigo_atc"], out["cantidad_vendida"]) == ("R03", 9000.0)
     summary = reports.run_summary(tagged).collect()[0]
-    assert (summary["initial_rows"], summary["final_rows"], summary["total_rejected"]) == (63, 38, 25)
-    assert summary["retention_percentage"] == 60.32
-    assert summary["audit_log"] == [
-        "Removed 21 records with invalid ATC codes.",
-        "Removed 1 records with negative sales (possible system error).",
-        "Removed 2 records with invalid date format.",
-        "Removed 1 records identified as statistical outliers.",
-    ]
-    by_code = {r["codigo_atc"]: r["Count"] for r in reports.rejections_by_code(reports.rejection_extract(tagged)).collect()}
-    assert by_code == {"M01AB": 2, "N02BA": 2, "INVALID_ATC": 21}
+    assert (summary["initial_rows"], summary["final_rows"], summary["total_rejected"]) == (45, 23, 22)
+    assert summary["retention_percentage"] == 51.11
+    assert [line.split()[1] for line in summary["audit_log"]] == ["15", "1", "1", "4", "1"]
+    by_code = reports.rejections_by_code(reports.rejection_extract(tagged)).collect()
+    assert [(r["codigo_atc"], r["Count"]) for r in by_code] == [("R03", 3), ("N05B", 4), ("ZZ9", 15)]
 
 
 def test_first_failure_wins_and_raw_texts_kept(spark):
