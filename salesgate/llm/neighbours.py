@@ -46,7 +46,7 @@ def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * count).toArrow().column("embedding").to_pylist()
     lengths = [len(v) for v in sample]
     usual = max(set(lengths), key=lengths.count) if sample else 0
-    rows = np.array([v for v in sample if len(v) == usual], np.float64).reshape(-1, usual)
+    rows = np.array([v for v in sample if len(v) == usual], np.float64).reshape(-1, max(usual, 1))
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True) if len(rows) else rows
     _, first = np.unique(unit.round(6), axis=0, return_index=True)
     return unit[np.sort(first)[:count]]
