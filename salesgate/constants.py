@@ -33,6 +33,8 @@ REASON_QUANTITY = "Invalid Quantity"
 REASON_NEGATIVE = "Negative Sales"
 REASON_DATE = "Invalid Date Format"
 REASON_OUTLIER = "Statistical Outlier (Z-Score > 3)"
+# Given to clean rows that an investigator found to be keying errors; no rule assigns it.
+REASON_WITHDRAWN = "Withdrawn After Review"
 RULE_REASONS = [REASON_CATALOG, REASON_QUANTITY, REASON_NEGATIVE, REASON_DATE, REASON_OUTLIER]
 
 # Endings of the audit-log sentences "Removed <n> records ...", one per rule, in rule order.
@@ -43,6 +45,7 @@ AUDIT_ENDINGS = {
     REASON_NEGATIVE: "with negative sales (possible system error).",
     REASON_DATE: "with invalid date format.",
     REASON_OUTLIER: "identified as statistical outliers.",
+    REASON_WITHDRAWN: "withdrawn after review.",
 }
 
 # Quantity texts read as a missing value (the usual spreadsheet and dataframe missing-value tokens).

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesgate.operators.reshape import quote
+from salesgate.sources.workspace import checkpoint_root
 
 # Columns that say where a line came from rather than what it says.
 ORIGIN_COLUMNS = ("upload_id", "received_at", "line_id")
@@ -50,17 +51,18 @@ def flag_duplicate_lines(wide: DataFrame, flag: str = "is_duplicate") -> DataFra
     """Add a boolean ``flag``: true for every line of a group except its first.
 
     ``wide`` must carry the stable ``line_id`` assigned at the scan (see ``with_line_id``); the
-    first line of a group is the minimum of (received_at, upload_id, line_id). The group minimum
-    is aggregated (map-side combined) and joined back with null-safe equality on the key;
-    adaptive execution splits a skewed key on the large side.
+    first line of a group is the minimum of (received_at, upload_id, line_id). Only groups of two or
+    more lines are joined back, with null-safe equality on the key. They are stored first: adaptive
+    execution splits a hot group's lines only when no aggregation feeds the join.
     """
+    checkpoint_root(wide.sparkSession)
     keys = line_key_columns(wide)
     renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
-    firsts = wide.groupBy(*[F.col(quote(k)).alias(renamed[k]) for k in keys]).agg(
-        F.min(F.struct("received_at", "upload_id", "line_id")).alias("_first")
+    repeated = wide.groupBy(*[F.col(quote(k)).alias(renamed[k]) for k in keys]).agg(
+        F.min(F.struct("received_at", "upload_id", "line_id")).alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
+    repeated = repeated.where(F.col("_lines") > 1).drop("_lines").checkpoint()
     cond = [F.col(quote(k)).eqNullSafe(F.col(renamed[k])) for k in keys]
-    joined = wide.join(firsts, cond, "inner")
-    return joined.withColumn(flag, F.col("line_id") != F.col("_first.line_id")).drop(
-        "_first", *renamed.values()
-    )
+    joined = wide.join(repeated, cond, "left")
+    later = F.coalesce(F.col("line_id") != F.col("_first.line_id"), F.lit(False))
+    return joined.withColumn(flag, later).drop("_first", *renamed.values())

@@ -14,6 +14,7 @@ from salesgate.constants import (
     REASON_NEGATIVE,
     REASON_OUTLIER,
     REASON_QUANTITY,
+    REASON_WITHDRAWN,
     RULE_REASONS,
 )
 from salesgate.functions.numeric import round2
@@ -100,7 +101,7 @@ def rejection_extract(tagged: DataFrame) -> DataFrame:
     """
     fecha = (
         F.when(F.col(REASON) == F.lit(REASON_DATE), F.lit(None).cast("string"))
-        .when(F.col(REASON) == F.lit(REASON_OUTLIER), F.date_format("fecha", "yyyy-MM-dd"))
+        .when(F.col(REASON).isin(REASON_OUTLIER, REASON_WITHDRAWN), F.date_format("fecha", "yyyy-MM-dd"))
         .otherwise(F.col("fecha_raw"))
     )
     extra = [c for c in ("line_id", "_draw") if c in tagged.columns]

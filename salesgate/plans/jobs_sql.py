@@ -27,7 +27,7 @@ SELECT * FROM (
 )
 
 # Lines of the latest upload per (pos_id, trimmed datum, sale_hour), nulls equal, then the rules.
-CURRENT_VERSION_LOAD_SQL = (
+CURRENT_ROWS_CTES = (
     """
 WITH keyed_lines AS (
     SELECT *, trim(datum, ' ' || chr(9)) AS datum_key FROM pos_sales_wide
@@ -38,7 +38,8 @@ WITH keyed_lines AS (
     ) WHERE (received_at, upload_id) = latest
 ), """
     + tagged_rows_ctes("latest_lines").replace("WITH dated AS", "dated AS", 1)
-    + """
+)
+
+CURRENT_VERSION_LOAD_SQL = CURRENT_ROWS_CTES + """
 SELECT pos_id, upload_id, fecha, anio, mes, hora, dia_semana, codigo_atc, cantidad_vendida FROM clean
 """
-)

@@ -250,21 +250,22 @@ def resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = wide_sales(spark, tables_dir)
     measures = measure_columns(wide, WIDE_IDENTIFIERS)
     keyed = wide.withColumn("_datum", strip_padding(F.col("datum")))
-    distinct_lines = keyed.dropDuplicates()
     cells = F.struct(*[F.col(quote(m)).alias(f"c{i}") for i, m in enumerate(measures)])
-    per_upload = distinct_lines.groupBy("pos_id", "_datum", "sale_hour", "upload_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+    # A file holds one distinct line for a key when its smallest and largest lines are equal.
+    line = F.struct(*[F.col(quote(c)) for c in wide.columns])
+    per_upload = keyed.groupBy("pos_id", "_datum", "sale_hour", "upload_id").agg(
+        (F.min(line) == F.max(line)).alias("one_line"),
         F.min("received_at").alias("received_at"),
         F.min(cells).alias("cells"),
     )
     order = F.struct("received_at", "upload_id")
     per_key = per_upload.groupBy("pos_id", "_datum", "sale_hour").agg(
         F.count(F.lit(1)).alias("n_uploads"),
-        F.max("n_lines").alias("max_lines"),
+        F.min("one_line").alias("one_line"),
         F.min_by(F.struct("upload_id", "cells"), order).alias("first"),
         F.max_by(F.struct("upload_id", "cells"), order).alias("last"),
     )
-    qualifying = per_key.where((F.col("n_uploads") >= 2) & (F.col("max_lines") == 1))
+    qualifying = per_key.where((F.col("n_uploads") >= 2) & F.col("one_line"))
     pairs = F.array(
         *[
             F.struct(
@@ -293,12 +294,13 @@ def resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_outcomes_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investigators' verdicts against the rule that tagged each reviewed value.
 
-    Tagged rows are reduced to distinct (cell identity, outcome) pairs before the join, so a hot
-    cell repeated thousands of times crosses the shuffle once per map task.
+    Only rows of reviewed uploads go on to the matching. They are reduced to distinct (cell
+    identity, outcome) pairs first, so a hot cell crosses the shuffle once per map task.
     """
     keys = ["upload_id", "pos_id", "fecha_raw", "codigo_atc", "cantidad_raw"]
     outcomes = (
         tagged_rows(spark, tables_dir)
+        .join(rejection_reviews(spark, tables_dir).select("upload_id"), "upload_id", "left_semi")
         .select(*keys, F.coalesce(F.col(REASON), F.lit("clean")).alias("outcome"))
         .distinct()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesgate.constants import ZSCORE_THRESHOLD
 from salesgate.functions.numeric import zscore
 from salesgate.operators import rules
-from salesgate.sources.tables import wide_sales
+from salesgate.sources.tables import read_folder, wide_sales
 from salesgate.sources.workspace import checkpoint_root, new_run_dir
 
 QTY = "cantidad_vendida"
@@ -24,11 +24,14 @@ def _survivors(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()
 def zscore_outliers_per_pos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outliers judged against each point of sale's own history in a category.
 
-    The statistics are keyed by (pos_id, code), which grows with the network, so the join back is
-    left to adaptive execution (broadcast after measuring, skew splitting otherwise).
+    The statistics are keyed by (pos_id, code), which grows with the network. They are stored before
+    the join: adaptive execution then knows their size, and splits the rows of a hot point of sale.
     """
+    checkpoint_root(spark)
     survivors = _survivors(spark, tables_dir)
-    scored = rules.with_group_zscore(survivors, F.lit(True), ["pos_id", "codigo_atc"], bounded_groups=False)
+    keys = ["pos_id", "codigo_atc"]
+    own = rules.group_statistics(survivors, keys).checkpoint()
+    scored = rules.with_group_zscore(survivors, F.lit(True), keys, bounded_groups=False, stats=own)
     return scored.where(rules.outlier_flag(F.col("z_score"))).select(*ROW_COLUMNS, "z_score")
 
 
@@ -88,7 +91,8 @@ def iterative_outlier_trim(
     the current mean for numerical stability), which give the next pass's statistics. Only
     per-code numbers
     (at most one row per catalog code and pass) reach the driver, and each pass's expressions have
-    a fixed size. Rows are then labelled with the first pass whose bounds exclude them.
+    a fixed size. Each pass's bounds lie within those of the pass before, so a row fell in the pass
+    after the last one whose bounds hold it.
     """
     checkpoint_root(spark)
     survivors = _survivors(spark, tables_dir)
@@ -130,19 +134,12 @@ def iterative_outlier_trim(
     values.unpersist()
     if not history:
         return survivors.where(F.lit(False)).withColumn("pass_number", F.lit(None).cast("int"))
-    passes = spark.createDataFrame(
-        history, "pass_number int, codigo_atc string, lo double, hi double"
-    )
+    passes = spark.createDataFrame(history, "pass_number int, codigo_atc string, lo double, hi double")
+    kept = passes.groupBy("codigo_atc").agg(F.collect_list(F.struct("lo", "hi")).alias("kept"))
     trimmed = survivors.where(F.col(QTY).isNotNull() & ~_inside(bounds))
-    # At most one row per catalog code and pass: safe to broadcast.
-    first_pass = (
-        trimmed.select("codigo_atc", QTY).distinct()
-        .join(F.broadcast(passes), "codigo_atc")
-        .where(~F.coalesce((F.col(QTY) >= F.col("lo")) & (F.col(QTY) <= F.col("hi")), F.lit(False)))
-        .groupBy("codigo_atc", QTY)
-        .agg(F.min("pass_number").alias("pass_number"))
-    )
-    return trimmed.join(first_pass, ["codigo_atc", QTY]).select(*ROW_COLUMNS, "pass_number")
+    survived = F.size(F.filter("kept", lambda b: F.col(QTY).between(b["lo"], b["hi"])))
+    # One row per catalog code, with one interval per pass: safe to broadcast.
+    return trimmed.join(F.broadcast(kept), "codigo_atc").select(*ROW_COLUMNS, (survived + 1).alias("pass_number"))
 
 
 def outlier_frozen_statistics(
@@ -154,18 +151,20 @@ def outlier_frozen_statistics(
 ) -> DataFrame:
     """Score rows received at or after ``cutoff`` against statistics of the rows received before it.
 
-    The baseline (per-code count, mean and sample deviation, with the cutoff) is written to
-    ``baseline_path`` and read back, so later runs can score against the same frozen numbers and
-    old verdicts never change. It has one row per catalog code, so it is broadcast.
+    The baseline (per-code count, mean and sample deviation, with the cutoff) is computed once and
+    written to ``baseline_path``. Later runs read it from there, so old verdicts never change; a
+    baseline of another cutoff is refused. It has one row per catalog code, so it is broadcast.
     """
     survivors = _survivors(spark, tables_dir, extra=("received_at",))
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    baseline = rules.group_statistics(survivors.where(F.col("received_at") < cut), ["codigo_atc"]).withColumn(
-        "cutoff", cut
-    )
     path = baseline_path or new_run_dir(spark, "frozen_baseline")
-    baseline.write.mode("overwrite").parquet(path)
-    frozen = spark.read.parquet(path).where(F.col("cutoff") == cut)
+    frozen = read_folder(spark, path)
+    if frozen is None:
+        history = survivors.where(F.col("received_at") < cut)
+        rules.group_statistics(history, ["codigo_atc"]).withColumn("cutoff", cut).write.mode("append").parquet(path)
+        frozen = spark.read.parquet(path)
+    if not frozen.where(F.col("cutoff") != cut).isEmpty():
+        raise ValueError(f"{path} holds the statistics of another cutoff than {cutoff}")
     scored = survivors.where(F.col("received_at") >= cut)
     joined = scored.join(F.broadcast(frozen.select("codigo_atc", "mean_quantity", "stddev_quantity")), "codigo_atc", "left")
     z = zscore(F.col(QTY), F.col("mean_quantity"), F.col("stddev_quantity"))

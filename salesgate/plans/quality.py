@@ -1,7 +1,7 @@
 """Quality-stage queries over a warehouse folder: reshape, parse, the five rules and their reports.
 
 Each public function takes ``(spark, tables_dir)``, reads the tables it needs from that folder and
-returns a lazy DataFrame. Reference SQL for the same results is in ``quality_sql``.
+returns a DataFrame. Reference SQL for the same results is in ``quality_sql``.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from salesgate.constants import (
 from salesgate.operators import reports, rules
 from salesgate.operators import reshape as reshape_ops
 from salesgate.operators.duplicates import flag_duplicate_lines
+from salesgate.sources import files
 from salesgate.sources.tables import wide_sales
-from salesgate.sources.workspace import checkpoint_root
+from salesgate.sources.workspace import checkpoint_root, new_run_dir
 
 REASON = "rejection_reason"
 
@@ -136,8 +137,10 @@ def quarantine_with_duplicate_rule(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary record: rows in, kept, rejected, retention and the audit log."""
-    return reports.run_summary(tagged_rows(spark, tables_dir))
+    """One summary record, written as a JSON object and read back: rows in, kept, rejected, audit log."""
+    path = f"{new_run_dir(spark, 'run_summary')}/summary"
+    files.write_summary(reports.run_summary(tagged_rows(spark, tables_dir)), path)
+    return files.read_summary(spark, path)
 
 
 def audit_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,16 +148,23 @@ def audit_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.audit_log_entries(run_summary(spark, tables_dir))
 
 
+def stored_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rejection report and read it back, as those who work with it do."""
+    path = f"{new_run_dir(spark, 'rejections')}/rejections"
+    files.write_rejections(reports.rejection_extract(tagged_rows(spark, tables_dir)), path)
+    return files.read_rejections(spark, path)
+
+
 def rejection_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected long row with its reason and raw texts."""
-    return reports.rejection_extract(tagged_rows(spark, tables_dir))
+    """Every rejected long row with its reason and raw texts, from the written report."""
+    return stored_rejections(spark, tables_dir)
 
 
 def rejections_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected rows per reason, most frequent first."""
-    return reports.rejections_by_reason(rejection_extract(spark, tables_dir))
+    """Rows of the stored report per reason, most frequent first."""
+    return reports.rejections_by_reason(stored_rejections(spark, tables_dir))
 
 
 def rejections_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected rows per category code, smallest first."""
-    return reports.rejections_by_code(rejection_extract(spark, tables_dir))
+    """Rows of the stored report per category code, smallest first."""
+    return reports.rejections_by_code(stored_rejections(spark, tables_dir))

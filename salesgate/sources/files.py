@@ -86,6 +86,22 @@ def read_rejections(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def write_packs(rejections: DataFrame, path: str, pack: str) -> None:
+    """Rejected rows as delimited text with a header, one sub-folder per value of ``pack``.
+
+    Every earlier pack is replaced, whatever the session says about overwriting single partitions.
+    """
+    rows = rejections.select(*REJECTION_SCHEMA.fieldNames(), pack)
+    writer = rows.write.mode("overwrite").partitionBy(pack).option("partitionOverwriteMode", "static")
+    writer.options(**_TEXT_OPTIONS).csv(path)
+
+
+def read_packs(spark: SparkSession, path: str, pack: str) -> DataFrame:
+    """The rows of all packs, with the name of each row's pack."""
+    schema = T.StructType([*REJECTION_SCHEMA.fields, T.StructField(pack, T.StringType())])
+    return spark.read.schema(schema).options(**_TEXT_OPTIONS).csv(path)
+
+
 def write_summary(summary: DataFrame, path: str) -> None:
     """The one-row run summary as a single JSON object, replacing the old one."""
     summary.select(*SUMMARY_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").json(path)

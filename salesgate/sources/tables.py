@@ -6,6 +6,7 @@ nothing is inferred; column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder, or None when it does not exist."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
 def with_line_id(df: DataFrame, name: str = "line_id") -> DataFrame:
     """Give every line a stable id, assigned at the scan where row order per split is fixed.
 

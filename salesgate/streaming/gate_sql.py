@@ -28,6 +28,16 @@ SELECT date_trunc('hour', received_at) AS window_start, rejection_reason, count(
 FROM gated WHERE rejection_reason IS NOT NULL GROUP BY ALL
 """
 
+STREAM_LATE_ROWS_BY_POS_SQL = _GATED + """
+, delayed AS (
+    SELECT *, CAST(received_at AS DATE) - fecha AS delay FROM gated WHERE rejection_reason IS NULL
+)
+SELECT pos_id, count(*) AS clean_rows, count(*) FILTER (WHERE delay > 7) AS late_rows,
+    CAST(max(delay) FILTER (WHERE delay > 7) AS INT) AS max_delay_days,
+    max(received_at) FILTER (WHERE delay > 7) AS last_late_received_at
+FROM delayed GROUP BY ALL
+"""
+
 STREAM_POS_UPLOAD_SESSIONS_SQL = """
 WITH t AS (
     SELECT pos_id, received_at, upload_id FROM pos_sales_wide

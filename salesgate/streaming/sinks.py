@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from salesgate.sources.tables import read_folder
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -39,22 +40,13 @@ def versioned_merge(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_folder(spark, batch_folder(root, batch_id - 1)) if batch_id > 0 else None
+        # A missing earlier version raises: going on without it would lose all history.
+        previous = spark.read.parquet(batch_folder(root, batch_id - 1)) if batch_id > 0 else None
         merge(previous, batch).write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
     return run
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder, or None when it does not exist."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version written by ``versioned_merge``."""
     listing = read_folder(spark, root)
