@@ -21,22 +21,21 @@ def as_multiset(rows, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
-def same_rows(got, want, tie: float = 0.01 + 1e-9) -> bool:
-    """Multisets equal, except that a displayed (rounded) double may differ by one unit at a tie."""
+def same_rows(got, want, rounded=frozenset()) -> bool:
+    """Multisets equal, doubles up to their last digits.
+
+    ``rounded`` holds the positions of values rounded to two places: at a tie they may differ by 0.01.
+    """
     a, b = as_multiset(got), as_multiset(want)
     if a == b:
         return True
     left = list((a - b).elements())
     right = list((b - a).elements())
-    if len(left) != len(right):
-        return False
 
     def close(x, y) -> bool:
-        if len(x) != len(y):
-            return False
-        for u, v in zip(x, y):
+        for i, (u, v) in enumerate(zip(x, y, strict=True)):
             if isinstance(u, float) and isinstance(v, float):
-                if abs(u - v) > tie:
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=0.01 + 1e-9 if i in rounded else 2e-6):
                     return False
             elif u != v:
                 return False
@@ -47,4 +46,4 @@ def same_rows(got, want, tie: float = 0.01 + 1e-9) -> bool:
         if match is None:
             return False
         right.pop(match)
-    return True
+    return not right

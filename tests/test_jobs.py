@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +193,16 @@ def test_merging_part_of_an_upload_keeps_its_other_lines(spark):
     stored = wide_frame(spark, ["m01ab"], [dict(line, datum=f"2024-06-0{day}") for day in (1, 2, 3)])
     merged = jobs.merge_lines(stored, wide_frame(spark, ["m01ab"], [dict(line, datum="2024-06-02", m01ab=7)]))
     assert sorted((r.datum, r.m01ab) for r in merged.collect()) == [("2024-06-01", "5"), ("2024-06-02", "7"), ("2024-06-03", "5")]
+
+
+def test_load_refuses_unknown_uploads_and_points_of_sale(spark):
+    folder = tempfile.mkdtemp(prefix="job-")
+    src = _write(faulty_fortnight(spark), folder, "wide")
+    _write(spark.createDataFrame([(1,)], "upload_id bigint"), folder, "uploads.parquet")
+    _write(spark.createDataFrame([(10,)], "pos_id bigint"), folder, "points_of_sale.parquet")
+    cfg = replace(_config(folder, src), references_dir=folder)
+    assert jobs.run_qa_load_job(spark, cfg).final_rows == 23
+    _write(spark.createDataFrame([(11,)], "pos_id bigint"), folder, "points_of_sale.parquet")
+    spark.catalog.refreshByPath(folder)
+    with pytest.raises(ValueError, match="15 lines have a pos_id"):
+        jobs.run_qa_load_job(spark, cfg)

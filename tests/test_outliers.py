@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
+
 from collections import Counter
 
 from conftest import duck_for
+from helpers import as_multiset
+from salesgate.plans import outliers
 from salesgate.plans.outliers import iterative_outlier_trim
 from salesgate.plans.quality_sql import TAGGED_ROWS_CTES
 
@@ -37,3 +43,15 @@ def test_iterative_trim_matches_brute_force(spark, data_root):
     )
     assert got == _brute_force(folder)
     assert got
+
+
+def test_a_stored_baseline_keeps_old_verdicts(spark, data_root):
+    path = f"{tempfile.mkdtemp(prefix='baseline-')}/frozen"
+    first = outliers.outlier_frozen_statistics(spark, f"{data_root}/sf0.001", baseline_path=path)
+    want = as_multiset(first.collect())
+    stored = sorted(map(str, spark.read.parquet(path).collect()))
+    outliers.outlier_frozen_statistics(spark, f"{data_root}/odd", baseline_path=path).collect()
+    assert sorted(map(str, spark.read.parquet(path).collect())) == stored
+    assert as_multiset(outliers.outlier_frozen_statistics(spark, f"{data_root}/sf0.001", baseline_path=path).collect()) == want
+    with pytest.raises(ValueError, match="another cutoff"):
+        outliers.outlier_frozen_statistics(spark, f"{data_root}/odd", cutoff="2024-01-01 00:00:00", baseline_path=path)
