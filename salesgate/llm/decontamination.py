@@ -6,8 +6,8 @@ soon walk in step again, so their copies differ in few places (the CGK embedding
 size of an item are embedded and hashed on a few sampled places, for several walks and samples, and
 the same is done with the items. What collides is verified by its true edit distance.
 
-Windows are taken wherever enough word pairs of any item stand together: an edit destroys at most
-two pairs, so no passage within the allowed edits is left out.
+A window is taken at every word pair of any item that enough others follow: an edit destroys at
+most two pairs, so no passage within the allowed edits is left out, however common the pairs are.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ LEAST_WORDS = 8
 WALKS, SAMPLES, PLACES = 8, 8, 3
 #: Characters of benchmark items that are searched for in one pass over the documents.
 ITEM_CHARS = 20_000_000
-#: Windows of one size that are embedded at once.
-WINDOWS = 20_000
+#: Words of all windows of one size that are embedded at once.
+WINDOW_WORDS = 1_000_000
 
 _rng = np.random.default_rng(1)
 _COINS = _rng.integers(1, 2**62, (WALKS, 4096), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,14 +68,19 @@ def window_keys(windows: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).T
 
 
-def passage_distance(item: np.ndarray, text: np.ndarray) -> int:
-    """The fewest word edits that turn the item into some passage of the text."""
-    row = np.zeros(len(text) + 1, np.int64)
-    ramp = np.arange(len(text) + 1)
-    for i, word in enumerate(item, 1):
-        step = np.minimum(row[:-1] + (text != word), row[1:] + 1)
-        row = np.minimum.accumulate(np.concatenate([[i], step]) - ramp) + ramp
-    return int(row.min())
+def passage_distances(items: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The fewest word edits that turn each item (row, of that length) into some passage of its text."""
+    row = np.zeros((len(texts), texts.shape[1] + 1), np.int32)
+    ramp = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    fewest = np.zeros(len(texts), np.int32)
+    for i in range(1, items.shape[1] + 1):
+        step = np.minimum(row[:, :-1] + (texts != items[:, i - 1, None]), row[:, 1:] + 1)
+        row[:, 0] = i
+        row[:, 1:] = step
+        row = np.minimum.accumulate(row - ramp, axis=1) + ramp
+        ended = lengths == i
+        fewest[ended] = row[ended].min(axis=1)
+    return fewest
 
 
 def window_size(words: int) -> int:
@@ -138,16 +143,6 @@ def _surroundings(words: np.ndarray, starts: np.ndarray, first: np.ndarray, end:
     return np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
 
 
-def _densest(starts: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
-    """The starts with no higher count, nor an equal one before them, among those up to ``reach`` away."""
-    best = np.ones(len(starts), bool)
-    for step in range(1, min(reach, len(starts) - 1) + 1):
-        near = starts[step:] - starts[:-step] <= reach
-        best[step:] &= ~near | (counts[step:] > counts[:-step])
-        best[:-step] &= ~near | (counts[:-step] >= counts[step:])
-    return starts[best]
-
-
 def _windows(texts: pa.Array, index: ItemIndex, few: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(size, text of each window, its words and those around) where pairs of the items are dense."""
     for block in token_blocks(texts, LETTERS):
@@ -162,12 +157,13 @@ def _windows(texts: pa.Array, index: ItemIndex, few: np.ndarray) -> Iterator[tup
             edits = int(EDITS * longest)
             counts = np.searchsorted(hits, hits + size - 1) - np.arange(len(hits))
             dense = counts >= max(1, size - 1 - 2 * edits)
-            starts = _densest(hits[dense], counts[dense], edits)
-            if len(starts):
+            width = longest + 2 * edits
+            at_once = max(1, WINDOW_WORDS // width)
+            for low in range(0, np.count_nonzero(dense), at_once):
+                starts = hits[dense][low : low + at_once]
                 owner = np.searchsorted(block.bounds, starts, "right") - 1
                 first, end = block.bounds[owner], block.bounds[owner + 1]
-                around = _surroundings(block.hashes, starts, first, end, edits, longest + 2 * edits)
-                yield size, block.first + owner, around
+                yield size, block.first + owner, _surroundings(block.hashes, starts, first, end, edits, width)
 
 
 def _leaks(texts: pa.Array, index: ItemIndex, few: np.ndarray) -> dict[tuple[int, int], int]:
@@ -178,19 +174,23 @@ def _leaks(texts: pa.Array, index: ItemIndex, few: np.ndarray) -> dict[tuple[int
         owner, around = (np.concatenate(arrays) for arrays in zip(*parts, strict=True))
         before = int(EDITS * index.longest[size])
         windows, items = index.suspects(around[:, before : before + size])
-        for window, item in zip(windows.tolist(), items.tolist(), strict=True):
-            own, pair = index.words[item], (int(owner[window]), item)
-            if found.get(pair, 1):
-                same = np.array_equal(own, around[window, before : before + len(own)])
-                edits = 0 if same else passage_distance(own, around[window])
-                if edits <= EDITS * len(own):
-                    found[pair] = min(edits, found.get(pair, edits))
+        at_once = max(1, WINDOW_WORDS // (8 * around.shape[1]))
+        for low in range(0, len(items), at_once):
+            near, own = windows[low : low + at_once], items[low : low + at_once]
+            lengths = np.array([len(index.words[item]) for item in own])
+            words = np.zeros((len(own), lengths.max()), np.uint64)
+            for row, item in zip(words, own, strict=True):
+                row[: len(index.words[item])] = index.words[item]
+            edits = passage_distances(words, lengths, around[near])
+            leaks = edits <= EDITS * lengths
+            for *pair, count in zip(owner[near[leaks]].tolist(), own[leaks].tolist(), edits[leaks].tolist(), strict=True):
+                found[tuple(pair)] = min(count, found.get(tuple(pair), count))
 
     waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for size, owner, around in _windows(texts, index, few):
         parts = waiting.setdefault(size, [])
         parts.append((owner, around))
-        if sum(len(o) for o, _ in parts) > WINDOWS:
+        if sum(a.size for _, a in parts) > WINDOW_WORDS:
             compare(size, waiting.pop(size))
     for size, parts in waiting.items():
         compare(size, parts)

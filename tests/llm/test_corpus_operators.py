@@ -77,6 +77,26 @@ def test_leaks_within_a_few_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_amid_text_of_common_word_pairs(spark):
+    rng = random.Random(8)
+    items = [[f"b{rng.randrange(9000)}" for _ in range(40)] for _ in range(400)]
+
+    def common():
+        starts = [(rng.choice(items), rng.randrange(25)) for _ in range(4)]
+        return [w for item, k in starts for w in item[k : k + 15]]
+
+    texts = []
+    for item in items[:100]:
+        words = list(item)
+        for k in rng.sample(range(40), 4):
+            words[k] = "changed"
+        texts.append(" ".join([*common(), *words, *common()]))
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert found <= {(i, i) for i in range(100)} and len(found) >= 98
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     sources = ["a"] * 900 + ["b"] * 300 + ["c"] * 200 + [None] * 100 + ["empty"]
