@@ -34,8 +34,12 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _CONTAINERS = frozenset("html body main article section div td".split())
 #: Elements whose text is never an article's.
 _BOILERPLATE = frozenset("nav header footer aside form button dialog menu head".split())
+#: What a form holds when it wraps parts of the page, not only fields.
+_PARTS = re.compile(r"<(?:(article|main|section|div|td|h1)|/?form)\b", re.IGNORECASE)
 #: Elements that start a new block without holding others.
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd tr table thead tbody th pre blockquote figure figcaption hr address center".split())
+#: Elements that name a form's fields.
+_LABELS = frozenset("label legend".split())
 #: Words in a class or id that mark boilerplate.
 _MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
@@ -59,6 +63,12 @@ class _Open(NamedTuple):
     around: tuple[tuple[int, str], ...]
 
 
+def _wraps_parts(html: str, start: int) -> bool:
+    """Whether the form whose content starts there holds parts of the page."""
+    part = _PARTS.search(html, start)
+    return part is not None and part[1] is not None
+
+
 def page_blocks(html: str) -> Iterator[Block]:
     """The blocks of a page in order, without boilerplate; broken markup is taken as it comes."""
     stack = [_Open("", False, ((0, ""),))]
@@ -85,7 +95,7 @@ def page_blocks(html: str) -> Iterator[Block]:
             if link_from >= 0:
                 linked += length - link_from
             link_from = -1 if m["end"] else length
-        elif tag in _CONTAINERS or tag in _BOILERPLATE or tag in _BLOCKS:
+        elif tag in _CONTAINERS or tag in _BOILERPLATE or tag in _BLOCKS or tag in _LABELS and any(o.tag == "form" for o in stack):
             yield from closed()
             if m["end"]:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
@@ -100,7 +110,8 @@ def page_blocks(html: str) -> Iterator[Block]:
             names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m["rest"])}
             marked = tag not in ("html", "body", "main", "article") and any(map(_MARKS.search, names.values()))
             inside = any("article" in path for _, path in top.around)
-            hidden = top.hidden or marked or tag in _BOILERPLATE and not (tag == "header" and inside)
+            plain = tag == "header" and inside or tag == "form" and _wraps_parts(html, m.end())
+            hidden = top.hidden or marked or tag in _LABELS or tag in _BOILERPLATE and not plain
             if tag in ("article", "main") and all(o.tag == "form" or not o.hidden or stack[k - 1].hidden for k, o in enumerate(stack)):
                 hidden = False
             if tag in _CONTAINERS:

@@ -172,3 +172,13 @@ def test_page_text_by_consensus(spark):
     assert [r.text for r in found[:5]] == [f"Head & shoulders\nText {i} next\nSecond one." for i in range(5)]
     assert [r.text for r in found[5:]] == ["", "", "plain text", ""]
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_page_text_in_a_form_around_the_page(spark):
+    page = (
+        "<html><body><form id='page'><div class='story'><h1>Title {n}</h1><p>Text {n} of the story.</p></div>"
+        "<div><label>Your name</label><input><button>Send</button></div></form><form><p>Search<input></form></body></html>"
+    )
+    rows = [(i, "http://h.org/", page.format(n=i)) for i in range(3)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [f"Title {i}\nText {i} of the story." for i in range(3)]
