@@ -2,8 +2,9 @@
 
 Pages of a host share a template, so they agree on where the article is. Every page scores its
 containers by the text that stands in them outside links and boilerplate, and votes for the best
-one's path: the tags and classes from the top down, numbers removed. The host's winning path then
-picks the container on each of its pages; a page that lacks it falls back on its own best.
+one's path: the tags and classes from the top down, numbers removed. The host's winning path, widened
+while containers further out add text of the pages' own, then picks the container on each of its
+pages; a page that lacks it falls back on its own best.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,9 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+#: The path of an element that is an article by its name.
+_ARTICLE = re.compile(r"/(?:article|main)[^/]*$")
+
 #: Elements that can hold an article.
 _CONTAINERS = frozenset("html body main article section div td".split())
 #: Elements whose text is never an article's.
@@ -135,7 +140,7 @@ def best_container(blocks: list[Block]) -> tuple[int, str, float]:
     for block in blocks:
         value = max(len(block.text) - 2.0 * block.linked, 0.0)
         for container in reversed(block.around):
-            semantic = 3 if re.search(r"/(?:article|main)[^/]*$", container[1]) else 1
+            semantic = 3 if _ARTICLE.search(container[1]) else 1
             scores[container] = scores.get(container, 0.0) + semantic * value
             value *= 0.6
     if not scores:
@@ -144,27 +149,76 @@ def best_container(blocks: list[Block]) -> tuple[int, str, float]:
     return number, path, score
 
 
+def containers_outwards(blocks: list[Block], number: int) -> list[tuple[int, str, str]]:
+    """A container and those around it: (number, path, text that it adds outside links).
+
+    An article is whole, so nothing around it is listed.
+    """
+    around = next((b.around for b in blocks if any(n == number for n, _ in b.around)), ())
+    chain = [c for c in around if c[0] <= number]
+    place = {n: k for k, (n, _) in enumerate(chain)}
+    added: list[list[str]] = [[] for _ in chain]
+    for block in blocks:
+        if len(block.text) > 2 * block.linked:
+            added[max(place.get(n, 0) for n, _ in block.around)].append(block.text)
+    steps = []
+    for (n, path), texts in zip(reversed(chain), reversed(added), strict=True):
+        steps.append((n, path, "\n".join(texts)))
+        if _ARTICLE.search(path):
+            break
+    return steps
+
+
 def main_text(html: str, path: str | None) -> str:
-    """The text of the containers at a path, one line per block; without any, of the page's best."""
+    """The text of the containers at a path, one line per block.
+
+    Without any, that of the page's best container, or of the outermost one that adds text to it.
+    """
     blocks = list(page_blocks(html))
     inside = [b.text for b in blocks if any(p == path for _, p in b.around)] if path else []
     if not inside:
-        best = best_container(blocks)[0]
-        inside = [b.text for b in blocks if any(n == best for n, _ in b.around)]
+        steps = containers_outwards(blocks, best_container(blocks)[0])
+        whole = next((n for n, _, added in reversed(steps) if added), 0)
+        inside = [b.text for b in blocks if any(n == whole for n, _ in b.around)]
     return "\n".join(inside)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning path of each host: most votes, then the higher score, then by name."""
-    fields = T.StructType([T.StructField("path", T.StringType()), T.StructField("score", T.DoubleType())])
+    """The path of each host's articles.
+
+    The best containers' paths are voted on: most votes, then the higher score, then by name. The
+    winner is widened to the outermost container that adds text of the pages' own. What a container
+    adds alike on all pages, while their articles differ, is the host's template.
+    """
+    step = T.StructType([T.StructField("outer", T.StringType()), T.StructField("added", T.LongType())])
+    fields = T.StructType(
+        [T.StructField("path", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("steps", T.ArrayType(step))]
+    )
 
     def votes(texts: pa.Array) -> list[pa.Array]:
-        best = [best_container(list(page_blocks(text.as_py() or ""))) for text in texts]
-        return [pa.array([b[1] for b in best], pa.string()), pa.array([b[2] for b in best], pa.float64())]
+        paths, scores, steps = [], [], []
+        for text in texts:
+            blocks = list(page_blocks(text.as_py() or ""))
+            number, path, score = best_container(blocks)
+            paths.append(path)
+            scores.append(score)
+            steps.append([{"outer": p, "added": crc32(t.encode("utf-8", "replace"))} for _, p, t in containers_outwards(blocks, number)])
+        kind = pa.list_(pa.struct([("outer", pa.string()), ("added", pa.int64())]))
+        return [pa.array(paths, pa.string()), pa.array(scores, pa.float64()), pa.array(steps, kind)]
 
     found = with_results(pages.select(host_of("url").alias("host"), "html"), "html", fields, votes, keep_text=False)
-    counted = found.where("score > 0").groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("score").alias("score"))
-    return counted.groupBy("host").agg(F.max_by("path", F.struct("votes", F.round("score", 3), "path")).alias("path"))
+    steps = found.where("score > 0").select("host", "path", "score", F.posexplode("steps").alias("depth", "step"))
+    counted = steps.groupBy("host", "path", "depth", "step.outer").agg(
+        F.count("*").alias("votes"), F.sum("score").alias("score"),
+        (F.min("step.added") != F.max("step.added")).alias("differs"), (F.max("step.added") > 0).alias("adds"),
+    )
+    own = F.max(F.when(F.col("depth") == 0, F.col("differs")))
+    widest = lambda which: F.max_by("outer", F.when(which, F.col("depth")))
+    whole = counted.groupBy("host", "path").agg(
+        F.max("votes").alias("votes"), F.max("score").alias("score"),
+        F.when(own, widest((F.col("depth") == 0) | F.col("differs"))).otherwise(widest((F.col("depth") == 0) | F.col("adds"))).alias("whole"),
+    )
+    return whole.groupBy("host").agg(F.max_by("whole", F.struct("votes", F.round("score", 3), "path")).alias("path"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

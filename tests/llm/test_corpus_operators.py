@@ -182,3 +182,14 @@ def test_page_text_in_a_form_around_the_page(spark):
     rows = [(i, "http://h.org/", page.format(n=i)) for i in range(3)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in found] == [f"Title {i}\nText {i} of the story." for i in range(3)]
+
+
+def test_page_text_split_over_unequal_parts(spark):
+    page = (
+        "<html><body><div class='top'>The same line on every page</div><div class='post'><div class='lead'>{lead}</div>"
+        "<div class='wrap'><div class='body'><p>{text}</p></div></div></div></body></html>"
+    )
+    parts = [(f"Lead {i} " + "l" * 190, f"Body {i} " + "b" * 790) for i in range(4)]
+    rows = [(i, "http://h.org/", page.format(lead=lead, text=text)) for i, (lead, text) in enumerate(parts)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["\n".join(p) for p in parts]
