@@ -8,6 +8,8 @@ the same is done with the items. What collides is verified by its true edit dist
 
 A window is taken at every word pair of any item that enough others follow: an edit destroys at
 most two pairs, so no passage within the allowed edits is left out, however common the pairs are.
+
+An edit changes what a short item says, so items of a few words are found by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -25,30 +27,30 @@ from salesgate.llm.tokens import LETTERS, mix, ngram_hashes, token_blocks
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.2
-#: Words of the shortest item that is searched for.
+#: Words of the shortest item that is searched for with edits; shorter ones must match exactly.
 LEAST_WORDS = 8
 #: Random walks, samples of each walk, and places in a sample.
 WALKS, SAMPLES, PLACES = 8, 8, 3
 #: Characters of benchmark items that are searched for in one pass over the documents.
 ITEM_CHARS = 20_000_000
 #: Words of all windows of one size that are embedded at once.
-WINDOW_WORDS = 1_000_000
+WINDOW_WORDS = 200_000
 
 _rng = np.random.default_rng(1)
 _COINS = _rng.integers(1, 2**62, (WALKS, 4096), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def embed(windows: np.ndarray) -> np.ndarray:
-    """What the random walks copy of each window (row), 1.6 steps a word: (walk, window, step)."""
+    """What the random walks copy of each window (row), 1.6 steps a word: (step, walk, window)."""
     count, size = windows.shape
     padded = np.ascontiguousarray(np.concatenate([windows, np.zeros((count, 1), np.uint64)], axis=1))
     steps = int(1.6 * size)
-    copies = np.empty((WALKS, count, steps), np.uint64)
+    copies = np.empty((steps, WALKS, count), np.uint64)
     at = np.zeros((WALKS, count), np.int64)
     rows = np.arange(count) * (size + 1)
     for step in range(steps):
         word = padded.ravel()[rows + at]
-        copies[:, :, step] = word
+        copies[step] = word
         at += ((word * _COINS[:, step % _COINS.shape[1], None]) >> np.uint64(63)).view(np.int64)
         np.minimum(at, size, out=at)
     return copies
@@ -57,13 +59,13 @@ def embed(windows: np.ndarray) -> np.ndarray:
 def window_keys(windows: np.ndarray) -> np.ndarray:
     """A key per window (row) and sample: equal where two windows' copies agree on the sampled places."""
     copies, size = embed(windows), windows.shape[1]
-    places = np.random.default_rng(size).integers(0, copies.shape[2], (SAMPLES, PLACES))
+    places = np.random.default_rng(size).integers(0, copies.shape[0], (SAMPLES, PLACES))
     walks = np.arange(WALKS, dtype=np.uint64)[:, None]
     keys = []
     for sample, chosen in enumerate(places):
-        key = np.full(copies.shape[:2], np.uint64(size * SAMPLES + sample)) * np.uint64(WALKS) + walks
+        key = np.full(copies.shape[1:], np.uint64(size * SAMPLES + sample)) * np.uint64(WALKS) + walks
         for place in chosen:
-            key = mix(key ^ copies[:, :, place]) * np.uint64(0x9E3779B97F4A7C15)
+            key = mix(key ^ copies[place]) * np.uint64(0x9E3779B97F4A7C15)
         keys.append(key)
     return np.concatenate(keys).T
 
@@ -91,9 +93,21 @@ def window_size(words: int) -> int:
     return size
 
 
+def _equal(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of every value and key that are equal; the keys are sorted."""
+    low, high = (np.searchsorted(keys, values, side) for side in ("left", "right"))
+    counts = high - low
+    at = np.repeat(np.arange(len(counts)), counts)
+    step = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return at, low[at] + step
+
+
 @dataclass
 class ItemIndex:
-    """Benchmark items as word hashes, the keys of their embeddings and the word pairs they hold."""
+    """Benchmark items as word hashes, the keys of their embeddings and the word pairs they hold.
+
+    short has, by number of words, the sorted hashes of short items and the place of each in ids.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
@@ -101,13 +115,18 @@ class ItemIndex:
     owners: np.ndarray
     pairs: np.ndarray
     longest: dict[int, int]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list[int], texts: pa.Array) -> ItemIndex:
-        """Index items; those of fewer than LEAST_WORDS words are left out."""
-        kept, words, pairs = [], [], [np.empty(0, np.uint64)]
-        for block in token_blocks(texts, LETTERS):
+        """Index items; a single word is no passage and is left out."""
+        kept, words, pairs, brief = [], [], [np.empty(0, np.uint64)], []
+        for block in token_blocks(texts, LETTERS, split_unspaced=True):
             pairs.append(ngram_hashes(block, 2)[0])
+            for n in range(2, LEAST_WORDS):
+                hashes, owners = ngram_hashes(block, n)
+                whole = np.diff(block.bounds)[owners] == n
+                brief += [(n, h, ids[block.first + i]) for h, i in zip(hashes[whole], owners[whole], strict=True)]
             for i in np.flatnonzero(np.diff(block.bounds) >= LEAST_WORDS):
                 kept.append(ids[block.first + i])
                 words.append(block.hashes[block.bounds[i] : block.bounds[i + 1]])
@@ -123,16 +142,18 @@ class ItemIndex:
             owners.append(np.repeat(own, found.shape[1]))
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(keys, kind="stable")
-        return cls(kept, words, keys[order], owners[order], np.unique(np.concatenate(pairs)), longest)
+        short = {}
+        for n in {n for n, _, _ in brief}:
+            own = sorted((h, i) for m, h, i in brief if m == n)
+            short[n] = np.array([h for h, _ in own], np.uint64), np.arange(len(kept), len(kept) + len(own))
+            kept += [i for _, i in own]
+        return cls(kept, words, keys[order], owners[order], np.unique(np.concatenate(pairs)), longest, short)
 
     def suspects(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) of every pair that shares a key."""
         keys = window_keys(windows)
-        low, high = (np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right"))
-        counts = high - low
-        at = np.repeat(np.arange(len(counts)), counts)
-        step = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-        pairs = np.unique(np.stack([at // keys.shape[1], self.owners[low[at] + step]], axis=1), axis=0)
+        at, found = _equal(keys.ravel(), self.keys)
+        pairs = np.unique(np.stack([at // keys.shape[1], self.owners[found]], axis=1), axis=0)
         return pairs[:, 0], pairs[:, 1]
 
 
@@ -145,7 +166,7 @@ def _surroundings(words: np.ndarray, starts: np.ndarray, first: np.ndarray, end:
 
 def _windows(texts: pa.Array, index: ItemIndex, few: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(size, text of each window, its words and those around) where pairs of the items are dense."""
-    for block in token_blocks(texts, LETTERS):
+    for block in token_blocks(texts, LETTERS, split_unspaced=True):
         if len(block.hashes) < 2:
             continue
         pairs = mix((block.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) + block.hashes[1:])
@@ -194,6 +215,11 @@ def _leaks(texts: pa.Array, index: ItemIndex, few: np.ndarray) -> dict[tuple[int
             compare(size, waiting.pop(size))
     for size, parts in waiting.items():
         compare(size, parts)
+    for block in token_blocks(texts, LETTERS, split_unspaced=True) if index.short else ():
+        for n, (keys, items) in index.short.items():
+            hashes, owners = ngram_hashes(block, n)
+            at, same = _equal(hashes, keys)
+            found.update(dict.fromkeys(zip((block.first + owners[at]).tolist(), items[same].tolist(), strict=True), 0))
     return found
 
 
@@ -219,8 +245,9 @@ def _find(docs: DataFrame, index: ItemIndex) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and edits for every document (doc_id, text) that repeats a benchmark item.
 
-    Words are compared without case and punctuation. Null and empty texts, and items of fewer than
-    LEAST_WORDS words, match nothing. The items are read in blocks of bounded size, each searched
+    Words are compared without case and punctuation; in scripts without spaces, each character is a
+    word. Items of fewer than LEAST_WORDS words match without edits only. Null and empty texts, and
+    items of a single word, match nothing. The items are read in blocks of bounded size, each searched
     for in one pass over the documents.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")

@@ -42,6 +42,36 @@ LETTERS = _classes(_SPACE + _SIGNS)
 _LOWER = bytes(range(256)).lower()
 
 
+def _first_bytes(text: str) -> np.ndarray:
+    """The first three UTF-8 bytes of each character as a number, which keeps the order of characters."""
+    return np.array([int.from_bytes(c.encode()[:3], "big") for c in text])
+
+
+#: First and last characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = _first_bytes("\u0e01\u0eff\u1000\u109f\u1780\u17ff\u3005\u3007\u3041\u312f\u31a0\u9fff\uf900\ufaff\uff66\uff9f\U00020000\U0003ffff")
+#: First and last signs that stand between their characters.
+_UNSPACED_SIGNS = _first_bytes("\u3000\u3004\u3008\u3020\uff01\uff0f\uff1a\uff20\uff3b\uff40\uff5b\uff65")
+
+
+def _within(values: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Whether each value lies in one of the ranges, given as first, last, first, last and so on."""
+    return np.searchsorted(ranges[::2], values, "right") > np.searchsorted(ranges[1::2], values, "left")
+
+
+def _split_unspaced(data: np.ndarray, kinds: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Mark each character of a script without spaces as a token; the classes without that script's signs."""
+    at = np.flatnonzero(data >= 0xE0)
+    codes = (data[at].astype(np.int64) << 16) | (data[at + 1].astype(np.int64) << 8) | data[at + 2]
+    signs = at[_within(codes, _UNSPACED_SIGNS)]
+    kinds = kinds.copy()
+    for k in range(3):
+        kinds[signs + k] = 0
+    alone = at[_within(codes, _UNSPACED)]
+    for edges in (signs, signs + 3, alone, alone + 3 + (data[alone] >= 0xF0)):
+        change[edges] = True
+    return kinds
+
+
 class TokenBlock(NamedTuple):
     """Tokens of consecutive texts; text i has tokens bounds[i] to bounds[i + 1].
 
@@ -137,15 +167,20 @@ def _translate(data: np.ndarray, table: bytes) -> np.ndarray:
 
 
 def token_blocks(
-    column: pa.Array, classes: bytes, lower: bool = True, prefixes: tuple[int, ...] = ()
+    column: pa.Array, classes: bytes, lower: bool = True, prefixes: tuple[int, ...] = (), split_unspaced: bool = False
 ) -> Iterator[TokenBlock]:
-    """Hash the tokens of every text: the longest runs of bytes of one class other than 0."""
+    """Hash the tokens of every text: the longest runs of bytes of one class other than 0.
+
+    With ``split_unspaced``, each character of a script written without spaces is a token.
+    """
     for first, data, offsets in text_blocks(column):
         kinds = _translate(data, classes)
         change = np.empty(len(data) + 1, bool)
         change[0] = change[-1] = True
         np.not_equal(kinds[1:], kinds[:-1], out=change[1:-1])
         change[offsets] = True
+        if split_unspaced and len(data) and data.max() >= 0xE0:
+            kinds = _split_unspaced(data, kinds, change)
         real = kinds != 0
         starts = np.flatnonzero(change[:-1] & real)
         ends = np.flatnonzero(change[1:] & real) + 1

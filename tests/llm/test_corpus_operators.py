@@ -97,6 +97,14 @@ def test_leaks_amid_text_of_common_word_pairs(spark):
     assert found <= {(i, i) for i in range(100)} and len(found) >= 98
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote it?", "春眠不覚暁処処聞啼鳥夜来風雨声", "何時ですか", "two words"]
+    texts = ["Say, who wrote it then", "who really wrote it", "前文。春眠不覚暁、処処聞啼鳥。夜来雨雨声。後文", "今、何時ですか？", "two other words"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 0), (2, 1, 1), (3, 2, 0)]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     sources = ["a"] * 900 + ["b"] * 300 + ["c"] * 200 + [None] * 100 + ["empty"]
