@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesgate.llm.frames import labelled_texts, with_results
+from salesgate.llm.frames import with_results
 from salesgate.llm.tokens import LETTERS, text_blocks
 
 #: Hashed columns of a text's vector.
 COLUMNS = 2048
-#: Labelled texts that the centroids are fitted on, at most.
+#: Labelled texts that the centroids are fitted on, about; each language has an equal share at most.
 SAMPLE = 4000
+#: Texts of each language that are taken even where its equal share is smaller.
+LEAST_SHARE = 20
 #: Centroids per language.
 CENTROIDS = 4
 #: Texts whose vectors are held at once.
@@ -81,10 +83,42 @@ class LanguageModel:
         return best, np.clip(cosine, 0, 1)
 
 
+def column_weights(docs: DataFrame) -> np.ndarray:
+    """The IDF weight of every column, counted over all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COLUMNS + 1, np.int64)
+        for batch in batches:
+            total[COLUMNS] += len(batch)
+            for _, counts in trigram_counts(batch.column(0)):
+                total[:COLUMNS] += (counts > 0).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COLUMNS + 1)), pa.array(total)], names=["place", "n"])
+
+    found = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
+    total = np.zeros(COLUMNS + 1)
+    for row in found:
+        total[row.place] = row.n
+    return np.log((1 + total[COLUMNS]) / (1 + total[:COLUMNS])).astype(np.float32) + 1
+
+
+def texts_of_each(docs: DataFrame, at_most: int) -> DataFrame:
+    """label and text of about ``at_most`` documents, chosen by a hash of doc_id, equally many per language.
+
+    A language with fewer than its share has all its documents in it.
+    """
+    docs = docs.where(F.col("doc_id").isNotNull())
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size")).collect()
+    share = max(LEAST_SHARE, at_most // max(1, len(sizes)))
+    bounds = [(r.lang, min(1.0, share / r.size)) for r in sizes]
+    chosen = docs.sparkSession.createDataFrame(bounds, "label string, part double")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return docs.join(F.broadcast(chosen), (F.col("lang") == F.col("label")) & (place < F.col("part"))).select("label", "text")
+
+
 def fit_languages(docs: DataFrame, at_most: int = SAMPLE, per_language: int = CENTROIDS) -> LanguageModel:
-    """Fit on at most ``at_most`` documents with text and lang; others are left out."""
+    """Fit on documents with text and lang: weights on all, centroids on about ``at_most`` of them."""
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = labelled_texts(known, known.select("doc_id", F.col("lang").alias("spoken")), "spoken", at_most)
+    sample = texts_of_each(known, at_most)
     fields = T.StructType([T.StructField("counts", T.ArrayType(T.IntegerType()))])
 
     def counts_of(texts: pa.Array) -> list[pa.Array]:
@@ -95,12 +129,12 @@ def fit_languages(docs: DataFrame, at_most: int = SAMPLE, per_language: int = CE
     rows = with_results(sample, "text", fields, counts_of, keep_text=False).select("label", "counts").toArrow()
     counts = rows.column("counts").combine_chunks()
     counts = counts.flatten().to_numpy() if len(rows) else np.empty(0, np.int32)
-    return fit_centroids(counts.reshape(-1, COLUMNS), rows.column("label").to_pylist(), per_language)
+    weights = column_weights(docs.where(F.col("text").isNotNull()))
+    return fit_centroids(counts.reshape(-1, COLUMNS), rows.column("label").to_pylist(), per_language, weights)
 
 
-def fit_centroids(counts: np.ndarray, labels: list[str], per_language: int) -> LanguageModel:
+def fit_centroids(counts: np.ndarray, labels: list[str], per_language: int, weights: np.ndarray) -> LanguageModel:
     """Cluster each language's vectors by cosine, starting from vectors far from one another."""
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     vectors = _unit(np.log1p(counts, dtype=np.float32) * weights)
     centroids, languages = [np.empty((0, COLUMNS), np.float32)], []
     own = np.array(labels, dtype=object)

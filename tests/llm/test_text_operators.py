@@ -87,6 +87,17 @@ def test_languages_by_centroid(spark):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(9)
+    letters = {"aa": "aeioubdg", "kk": "kqxzvjwy", "ll": "lmnprstc", "ru": "бвгджзик", "el": "αβγδεζηθ"}
+    langs = ["aa"] * 1500 + ["kk", "ll", "ru", "el"] * 3
+    texts = [" ".join("".join(rng.choices(letters[lang], k=6)) for _ in range(20)) for lang in langs]
+    docs = _docs(spark, texts, lang=langs)
+    model = language.fit_languages(docs, at_most=40)
+    found = language.identify_language(docs.where("doc_id >= 1490"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == langs[1490:]
+
+
 def test_secrets_alone_and_linked(spark):
     opaque = "Zx9" + "aB3dE5fG7h" * 2
     texts = [
