@@ -10,13 +10,16 @@ least, and half do as a rule. Documents are joined on the parts and verified on
 Joining on the first PARTS parts misses a linked pair with a chance below one in a million. Smaller
 sets are joined on every single shingle, which misses none.
 
-Copies of one set are one class, and a part shared by many classes first links each to a single
-hub. Only what the hubs leave unconnected is compared pair by pair, so a group of near copies
-costs its size, not its square.
+Copies of one set are one class. In a part shared by many classes, each is first compared with a
+single hub, the class whose text is most common among them. While that connects many of them, it is
+repeated with other hubs for those still apart. Only what the hubs leave unconnected is compared pair
+by pair, so a group of near copies costs its size, not its square.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +41,10 @@ PARTS = 128
 SHARED = 28
 #: Bits of the short sketch by which pairs are sifted before their sets are compared.
 BITS = 512
+#: Share of hub pairs that must turn out as links for another round of hubs to pay.
+FRUITFUL = 0.2
+#: Of a document's parts, how many travel with it to tell which part pairs it with another document.
+FEWEST = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,12 +93,16 @@ def _in_band(values: np.ndarray, level: int) -> np.ndarray:
     return (values & ~np.uint64(31)) | np.uint64(level)
 
 
-def sketch_parts(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sketch_parts(
+    owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, exact: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """(text, value) of all parts that texts are joined on, by text.
 
     A size band reaches from a power of two to the next. A set also takes part in the band below if
-    a linked set can be that small.
+    a linked set can be that small. With ``exact``, every set is joined on its single shingles.
     """
+    if exact:
+        return owners, _in_band(mix(hashes), 0)
     least = -(-sizes * SIMILAR // 100)
     own = np.log2(np.maximum(sizes, 1)).astype(np.int64)
     found = []
@@ -152,7 +163,7 @@ def _could_be_similar(one: str, other: str) -> Column:
     return close & ((100 + SIMILAR) * differing <= (100 - SIMILAR) * (sizes[0] + sizes[1]))
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, exact: bool = False) -> DataFrame:
     """Replace text by n_shingles, set_key (null for empty sets), short sketch and parts to join on."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -163,7 +174,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
             keys.append(_set_keys(owners, hashes, sizes[-1]))
             hashes &= ~np.uint64(0xFFFF)
             short.append(short_sketches(owners, hashes, len(sizes[-1])))
-            text, value = sketch_parts(owners, hashes, sizes[-1])
+            text, value = sketch_parts(owners, hashes, sizes[-1], exact)
             values.append(value)
             lengths.append(np.bincount(text, minlength=len(block.bounds) - 1))
         size = np.concatenate(sizes)
@@ -196,68 +207,126 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.where(100 * both >= SIMILAR * whole).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _rarest_parts(posts: DataFrame) -> DataFrame:
+    """Of each document's shared parts, those among which a linked document must have one.
+
+    If two lists share n parts and both leave out their n - 1 most common ones, one shared part is
+    still left. So a passage that many different documents repeat does not pair them. ``central``
+    tells, of 128, how much of the document others share.
+    """
+    listed = Window.partitionBy("doc_id", "band")
+    common = listed.orderBy(F.col("holders").desc(), "part")
+    least = F.when(F.col("band") == 0, F.ceil(F.col("n_shingles") * SIMILAR / 100)).otherwise(SHARED)
+    whole = F.when(F.col("band") == 0, F.col("n_shingles")).otherwise(F.least("n_shingles", F.lit(PARTS)))
+    placed = (
+        posts.withColumn("band", F.col("part").bitwiseAND(31))
+        .withColumn("place", F.row_number().over(common))
+        .withColumn("central", F.floor(128 * F.count("*").over(listed) / whole))
+    )
+    return placed.where(F.col("place") >= least).select("part", "doc_id", "central")
+
+
+def _with_components(posts: DataFrame, near: DataFrame | None) -> DataFrame:
+    """Posts with their document's component so far, without the parts that only one component holds."""
+    if near is None:
+        labelled = posts.withColumn("component", F.col("doc_id"))
+    else:
+        known = near.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "_component")
+        labelled = posts.join(known, "doc_id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("_component", "component")).drop("_component")
+    edges = labelled.groupBy("part").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return stored(labelled.join(stored(edges.where("least < most").select("part"), "near-mixed-parts"), "part"), "near-labelled")
+
+
+def _main_components(labelled: DataFrame, turn: int) -> DataFrame:
+    """Per part, the component that most of its documents are in, and one central document of it.
+
+    Each turn tells fewer degrees of being central apart, so that another document comes up.
+    """
+    order = F.struct(F.shiftright("central", turn), F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    counts = labelled.groupBy("part", "component").agg(F.count("*").alias("holders"), F.max(order).alias("best"))
+    return counts.groupBy("part").agg(F.max(F.struct("holders", "component", "best.doc_id")).alias("main")).select(
+        "part", F.col("main.component").alias("main"), F.col("main.doc_id").alias("hub")
+    )
+
+
+def _hub_pairs(labelled: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """One pair (a, b) for each document that could be similar to the hub it shares most parts with."""
+    hubs = labelled.join(stored(_main_components(labelled, turn), "near-mains"), "part").where("component != main")
+    hubs = hubs.groupBy("doc_id", "hub").count().groupBy("doc_id")
+    hubs = stored(hubs.agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub")), "near-hubs")
+    theirs = sketches.select(*(F.col(c).alias(f"_{c}") for c in sketches.columns))
+    hubs = hubs.join(sketches, "doc_id").join(theirs, F.col("hub") == F.col("_doc_id")).where(_could_be_similar("", "_"))
+    return stored(hubs.select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct(), "near-hubs")
+
+
+def near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     """doc_id, n_shingles and component_id for every document (doc_id, text).
 
     component_id is the smallest doc_id that links lead to. Documents without words are linked with
-    nothing; rows that repeat a doc_id are one document.
+    nothing; rows that repeat a doc_id are one document. With ``exact``, large sets are joined on all
+    their shingles instead of a sketch's parts, which finds every link at several times the cost.
     """
-    sketched = stored(sketch_documents(docs.select("doc_id", "text")), "near-sketches")
+    sketched = stored(sketch_documents(docs.select("doc_id", "text"), exact), "near-sketches")
     classes = stored(sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first")), "near-classes")
     firsts = classes.select(F.col("set_key").alias("_key"), F.col("first").alias("doc_id"))
     firsts = sketched.join(firsts, "doc_id").where("set_key = _key")
     posts = firsts.select("doc_id", "n_shingles", F.explode("parts").alias("part"))
-    shared = posts.groupBy("part").agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub")).where("holders > 1")
-    posts = stored(posts.join(stored(shared, "near-shared-parts"), "part"), "near-posts")
-    sketches = sketched.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
-
-    hubs = posts.where("doc_id != hub").groupBy("doc_id", "hub").count()
-    hubs = hubs.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
-    hubs = stored(hubs.join(sketches, "doc_id"), "near-hubs")
-    theirs = sketches.select(*(F.col(c).alias(f"_{c}") for c in sketches.columns))
-    hubs = hubs.join(theirs, F.col("hub") == F.col("_doc_id")).where(_could_be_similar("", "_"))
-    hubs = stored(hubs.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), "near-hubs")
-    links = stored(_similar(hubs, docs), "near-links")
-    near = stored(connected_components(links), "near-components")
-
-    rest = stored(_unconnected(posts, near, sketches), "near-rest")
+    shared = posts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1")
+    posts = stored(_rarest_parts(posts.join(stored(shared, "near-shared-parts"), "part")), "near-posts")
+    sketches = stored(sketched.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "near-sketches")
+
+    labelled, near, links, turn, fruitful = _with_components(posts, None), None, [], 0, True
+    while fruitful:
+        pairs = _hub_pairs(labelled, sketches, turn)
+        links.append(stored(_similar(pairs, docs), "near-links"))
+        fruitful = links[-1].count() >= FRUITFUL * max(1, pairs.count())
+        near = stored(connected_components(reduce(DataFrame.unionByName, links)), "near-components")
+        labelled, turn = _with_components(labelled, near), turn + 1
+    rest = stored(_unconnected(labelled, sketches), "near-rest")
     if not rest.isEmpty():
-        links = stored(links.unionByName(_similar(rest, docs)), "near-links")
-        near = stored(connected_components(links), "near-components")
+        links.append(stored(_similar(rest, docs), "near-links"))
+        near = stored(connected_components(reduce(DataFrame.unionByName, links)), "near-components")
     near = near.withColumnRenamed("node", "first")
     known = classes.join(near, "first", "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     found = sketched.select("doc_id", "n_shingles", "set_key").join(stored(known, "near-classes"), "set_key", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _unconnected(posts: DataFrame, near: DataFrame, sketches: DataFrame) -> DataFrame:
+def _unconnected(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a part, could be similar, and are not in one component yet.
 
-    If two lists share n parts and both leave out their n - 1 most common ones, one shared part is
-    still left. So a passage that many different documents repeat does not pair them. Documents of
-    the component that a part mostly belongs to are not paired with one another.
+    Documents of the component that a part mostly belongs to are not paired with one another. Each
+    document carries its FEWEST smallest parts: where two documents have some of these in common, only
+    the smallest one pairs them, so a pair comes up once and not once for every part it shares.
     """
-    labelled = posts.join(near, posts["doc_id"] == near["node"], "left").withColumn("band", F.col("part").bitwiseAND(31))
-    common = Window.partitionBy("doc_id", "band").orderBy(F.col("holders").desc(), "part")
-    least = F.when(F.col("band") == 0, F.ceil(F.col("n_shingles") * SIMILAR / 100)).otherwise(SHARED)
-    labelled = labelled.withColumn("place", F.row_number().over(common)).where(F.col("place") >= least)
-    labelled = labelled.select("part", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    labelled = stored(labelled, "near-labelled")
-    counts = labelled.groupBy("part", "component").count().groupBy("part")
-    mixed = counts.agg(F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    labelled = labelled.join(stored(mixed.where("components > 1"), "near-mixed-parts"), "part").drop("n_shingles")
-    labelled = stored(labelled.join(sketches, "doc_id"), "near-labelled")
-    other = labelled.select("part", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "component", "sketch")))
+    fewest = labelled.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("part")), 1, FEWEST).alias("fewest"))
+    mains = stored(_main_components(labelled, 0).drop("hub"), "near-mains")
+    carried = stored(sketches.join(fewest, "doc_id"), "near-carried")
+    labelled = stored(labelled.join(mains, "part").drop("central").join(carried, "doc_id"), "near-labelled")
+    columns = ("doc_id", "n_shingles", "component", "sketch", "fewest")
+    other = labelled.select("part", *(F.col(c).alias(f"_{c}") for c in columns))
     pairs = labelled.where("component != main").join(other, "part")
     pairs = pairs.where(
         (F.col("component") != F.col("_component"))
         & ((F.col("_component") == F.col("main")) | (F.col("doc_id") < F.col("_doc_id")))
         & _could_be_similar("", "_")
+        & F.coalesce(F.get(F.array_intersect("fewest", "_fewest"), F.lit(0)) == F.col("part"), F.lit(True))
     )
     return pairs.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents less those that have a near duplicate with a smaller doc_id in their group."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(copies.distinct(), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """The documents less those that have a near duplicate with a smaller doc_id in their group.
+
+    Of rows that repeat a doc_id, one stays; rows without a doc_id all stay.
+    """
+    found = near_duplicates(docs)
+    copies = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, "near-repeated")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(docs.columns)

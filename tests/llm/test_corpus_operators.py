@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 
+import salesgate.llm.near_duplicates as near_duplicates_module
 from salesgate.llm.decontamination import find_leaks
 from salesgate.llm.graph import connected_components
 from salesgate.llm.html import extract_main_text
@@ -54,6 +55,37 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_compare_few_pairs_of_a_large_group(spark, monkeypatch):
+    compared = []
+    similar = near_duplicates_module._similar
+    monkeypatch.setattr(near_duplicates_module, "_similar", lambda pairs, docs: compared.append(pairs.count()) or similar(pairs, docs))
+    found = {}
+    for copies in (100, 400):
+        rng = random.Random(5)
+        base, texts = [f"w{rng.randrange(5000)}" for _ in range(200)], []
+        for _ in range(copies):
+            words = list(base)
+            for _ in range(rng.randrange(1, 5)):
+                words[rng.randrange(200)] = f"e{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+        compared.clear()
+        docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+        assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == _components(texts)
+        found[copies] = sum(compared)
+    assert found[400] < 6 * found[100] and found[400] < 4 * 400
+
+
+def test_near_duplicates_exact_and_repeated_rows(spark):
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(5000)}" for _ in range(400)]
+    texts = [" ".join([*base[:k], *(f"x{k}y{i}" for i in range(k // 40)), *base[k:]]) for k in range(0, 400, 50)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate([*texts, "alone"])], DOCS)
+    assert sorted(tuple(r) for r in near_duplicates(docs, exact=True).collect()) == _components([*texts, "alone"])
+    twice = docs.union(docs).union(spark.createDataFrame([(None, "no id", "s")] * 2, DOCS))
+    kept = [r.doc_id for r in drop_near_duplicates(twice).collect()]
+    assert kept.count(None) == 2 and sorted(k for k in kept if k is not None) == [0, 8]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
