@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from salesgate.llm.language import fit_languages, identify_language
 from salesgate.llm.mixing import mix_sources
 from salesgate.llm.near_duplicates import near_duplicates
 from salesgate.llm.neighbours import nearest_neighbours
+from salesgate.llm.packing import pack_documents
 from salesgate.llm.quality import fit_quality, score_quality
 from salesgate.llm.reputation import filter_urls, host_of
 from salesgate.llm.secrets import find_secrets
@@ -90,3 +93,10 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids stand in the training windows, with a checksum of each piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
