@@ -15,7 +15,7 @@ import pyarrow as pa
 from salesgate.llm.tokens import span_hashes, text_blocks
 
 #: Distinct pieces whose ids a worker keeps. Beyond it, the worker starts anew.
-KEPT = 1_000_000
+KEPT = 4_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -32,20 +32,10 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return at[solid & ~_SPACE[after] & ~_MAYBE_SPACE[after]]
 
 
-class _Growing:
-    """An array that values are appended to."""
-
-    def __init__(self, kind: type, first: list[int]):
-        self._values, self.size = np.array(first, kind), len(first)
-
-    def extend(self, values: np.ndarray) -> None:
-        if self.size + len(values) > len(self._values):
-            self._values = np.resize(self._values, 2 * (self.size + len(values)))
-        self._values[self.size : self.size + len(values)] = values
-        self.size += len(values)
-
-    def array(self) -> np.ndarray:
-        return self._values[: self.size]
+def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """values[start : start + size] for every span, one after the other."""
+    upto = np.cumsum(sizes)
+    return values[np.repeat(starts - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)]
 
 
 class Encoder:
@@ -65,45 +55,52 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids, self._bounds = _Growing(np.uint32, []), _Growing(np.int64, [0])
-
-    def _learn(self, hashes: list[int], texts: list[bytes]) -> None:
-        """Encode all texts as one; they are cut again where their bytes end."""
-        ids = np.array(self._tokenizer.encode(b"".join(texts).decode(), add_special_tokens=False).ids, np.uint32)
-        ends = np.cumsum(self._lengths[ids])
-        upto = np.searchsorted(ends, np.cumsum([len(t) for t in texts])) + 1
-        slots = range(self._bounds.size - 1, self._bounds.size - 1 + len(texts))
-        self._known.update(zip(hashes, slots, strict=True))
-        self._bounds.extend(self._ids.size + upto)
-        self._ids.extend(ids)
+        """Known pieces: their hashes, sorted, and for each where its ids stand and how many they are."""
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty((0, 2), np.int32)
+        self._ids, self._used = np.empty(1 << 20, np.uint32), 0
+
+    def _learn(self, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Encode pieces that stand one after the other, as one text, and cut the ids where each ends."""
+        ids = np.array(self._tokenizer.encode(pieces.tobytes().decode(), add_special_tokens=False).ids, np.uint32)
+        upto = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum(sizes)) + 1
+        if self._used + len(ids) > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
+        self._ids[self._used : self._used + len(ids)] = ids
+        counts = np.diff(upto, prepend=0)
+        places = np.stack([self._used + upto - counts, counts], axis=1)
+        self._used += len(ids)
+        return places
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them; null is empty."""
         found, counts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
         for _, data, offsets in text_blocks(column):
-            if len(self._known) > KEPT:
+            if len(self._hashes) > KEPT:
                 self._forget()
             cuts = _cuts(data)
             starts = np.union1d(offsets[:-1], cuts)
             starts = starts[starts < len(data)]
             ends = np.append(starts[1:], len(data))[: len(starts)]
-            # Between two cuts, or from a cut to a visible ASCII sign, a piece can stand next to others like it.
-            last = data[ends - 1]
-            free = np.isin(starts, cuts) & (np.isin(ends, cuts) | (last > 32) & (last < 127))
             hashes, first, where = np.unique(span_hashes(data, starts, ends)[0], return_index=True, return_inverse=True)
-            keys = hashes.tolist()
-            new = [k for k, key in enumerate(keys) if key not in self._known]
-            raw = data.tobytes()
-            joined = [k for k in new if free[first[k]]]
-            for group in [joined, *([k] for k in new if not free[first[k]])]:
-                if group:
-                    self._learn([keys[k] for k in group], [raw[starts[first[k]] : ends[first[k]]] for k in group])
-            bounds = self._bounds.array()
-            slots = np.array([self._known[key] for key in keys], np.int64)[where]
-            sizes = (bounds[1:] - bounds[:-1])[slots] if len(slots) else np.empty(0, np.int64)
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            found.append(self._ids.array()[np.repeat(bounds[slots] - upto[:-1], sizes) + np.arange(upto[-1])])
+            at = np.searchsorted(self._hashes, hashes)
+            new = np.append(self._hashes, np.uint64(0))[at] != hashes
+            new |= at == len(self._hashes)
+            if new.any():
+                begin, end = starts[first[new]], ends[first[new]]
+                # Between two cuts, or from a cut to a visible ASCII sign, a piece can stand next to others like it.
+                last = data[end - 1]
+                free = np.isin(begin, cuts) & (np.isin(end, cuts) | (last > 32) & (last < 127))
+                places = np.empty((len(begin), 2), np.int64)
+                if free.any():
+                    sizes = (end - begin)[free]
+                    places[free] = self._learn(_gathered(data, begin[free], sizes), sizes)
+                for k in np.flatnonzero(~free):
+                    places[k] = self._learn(data[begin[k] : end[k]], np.array([end[k] - begin[k]]))[0]
+                self._hashes = np.insert(self._hashes, at[new], hashes[new])
+                self._places = np.insert(self._places, at[new], places, axis=0)
+            spans = self._places[at + np.cumsum(new) - new][where].astype(np.int64)
+            found.append(_gathered(self._ids, spans[:, 0], spans[:, 1]))
+            upto = np.concatenate([[0], np.cumsum(spans[:, 1])])
             counts.append(np.diff(upto[np.searchsorted(starts, offsets)]))
         return np.concatenate(found), np.cumsum(np.concatenate(counts))
 
