@@ -11,10 +11,10 @@ from salesgate.constants import (
     AUDIT_ENDINGS,
     REASON_CATALOG,
     REASON_DATE,
+    REASON_DUPLICATE,
     REASON_NEGATIVE,
     REASON_OUTLIER,
     REASON_QUANTITY,
-    REASON_WITHDRAWN,
     RULE_REASONS,
 )
 from salesgate.functions.numeric import round2
@@ -96,13 +96,13 @@ def kpi_report(summary: DataFrame) -> DataFrame:
 def rejection_extract(tagged: DataFrame) -> DataFrame:
     """Every rejected row with its reason and the raw texts that caused it.
 
-    ``fecha`` is text: the raw date for rules that run before the date rule, null for the date
-    rule itself and the parsed ISO date for outliers.
+    ``fecha`` is text: the raw date for the standard rules that run before the date rule, null for the
+    date rule itself and the parsed ISO date, where there is one, for all others.
     """
     fecha = (
         F.when(F.col(REASON) == F.lit(REASON_DATE), F.lit(None).cast("string"))
-        .when(F.col(REASON).isin(REASON_OUTLIER, REASON_WITHDRAWN), F.date_format("fecha", "yyyy-MM-dd"))
-        .otherwise(F.col("fecha_raw"))
+        .when(F.col(REASON).isin(REASON_DUPLICATE, REASON_CATALOG, REASON_QUANTITY, REASON_NEGATIVE), F.col("fecha_raw"))
+        .otherwise(F.coalesce(F.date_format("fecha", "yyyy-MM-dd"), "fecha_raw"))
     )
     extra = [c for c in ("line_id", "_draw") if c in tagged.columns]
     return tagged.where(F.col(REASON).isNotNull()).select(

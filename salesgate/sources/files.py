@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLEAN_SCHEMA = T.StructType(
@@ -61,25 +64,39 @@ _TEXT_OPTIONS = {
 }
 
 
+def _changed(df: DataFrame, schema: T.StructType, other: Callable[[str], Column]) -> DataFrame:
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), other(c)).otherwise(F.col(c)) for c in texts})
+
+
+def _escaped(df: DataFrame, schema: T.StructType) -> DataFrame:
+    r"""Put a backslash before texts that begin with one, so that the text \N differs from a null."""
+    return _changed(df, schema, lambda c: F.concat(F.lit("\\"), c))
+
+
+def _unescaped(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return _changed(df, schema, lambda c: F.expr(f"substring({c}, 2)"))
+
+
 def write_staging(clean: DataFrame, path: str) -> None:
     """Clean rows as delimited text with a header and ISO dates, replacing earlier staging files."""
-    clean.select(*CLEAN_SCHEMA.fieldNames()).write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
+    _escaped(clean.select(*CLEAN_SCHEMA.fieldNames()), CLEAN_SCHEMA).write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Read a staging folder with the declared clean schema (no inference)."""
-    return spark.read.schema(CLEAN_SCHEMA).options(**_TEXT_OPTIONS).csv(path)
+    return _unescaped(spark.read.schema(CLEAN_SCHEMA).options(**_TEXT_OPTIONS).csv(path), CLEAN_SCHEMA)
 
 
 def write_rejections(rejections: DataFrame, path: str) -> None:
     """The rejection report as delimited text with a header; replaces the previous one, even when empty."""
-    rejections.select(*REJECTION_SCHEMA.fieldNames()).write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
+    _escaped(rejections.select(*REJECTION_SCHEMA.fieldNames()), REJECTION_SCHEMA).write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
 
 
 def read_rejections(spark: SparkSession, path: str) -> DataFrame:
     """Read a rejection report; a missing report means no rejections (a typed empty frame)."""
     try:
-        return spark.read.schema(REJECTION_SCHEMA).options(**_TEXT_OPTIONS).csv(path)
+        return _unescaped(spark.read.schema(REJECTION_SCHEMA).options(**_TEXT_OPTIONS).csv(path), REJECTION_SCHEMA)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return spark.createDataFrame([], REJECTION_SCHEMA)
@@ -91,7 +108,7 @@ def write_packs(rejections: DataFrame, path: str, pack: str) -> None:
 
     Every earlier pack is replaced, whatever the session says about overwriting single partitions.
     """
-    rows = rejections.select(*REJECTION_SCHEMA.fieldNames(), pack)
+    rows = _escaped(rejections.select(*REJECTION_SCHEMA.fieldNames(), pack), REJECTION_SCHEMA)
     writer = rows.write.mode("overwrite").partitionBy(pack).option("partitionOverwriteMode", "static")
     writer.options(**_TEXT_OPTIONS).csv(path)
 
@@ -99,7 +116,7 @@ def write_packs(rejections: DataFrame, path: str, pack: str) -> None:
 def read_packs(spark: SparkSession, path: str, pack: str) -> DataFrame:
     """The rows of all packs, with the name of each row's pack."""
     schema = T.StructType([*REJECTION_SCHEMA.fields, T.StructField(pack, T.StringType())])
-    return spark.read.schema(schema).options(**_TEXT_OPTIONS).csv(path)
+    return _unescaped(spark.read.schema(schema).options(**_TEXT_OPTIONS).csv(path), REJECTION_SCHEMA)
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
