@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -26,7 +27,7 @@ from salesgate.llm.reputation import host_of
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|title|svg|iframe|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>
+    |<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+)>
     |<[/!?][^>]*>""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -45,15 +46,22 @@ _PARTS = re.compile(r"<(?:(article|main|section|div|td|h1)|/?form)\b", re.IGNORE
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd tr table thead tbody th pre blockquote figure figcaption hr address center".split())
 #: Elements that name a form's fields.
 _LABELS = frozenset("label legend".split())
-#: Words in a class or id that mark boilerplate.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
+#: Words that mark boilerplate.
+_MARK = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
     r"|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget|contentinfo|complementary)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"|subscribe|toolbar|widget|contentinfo|complementary)"
+)
+#: Names of classes and ids that begin or end with such a word. Those that only tell whether a page has such a part don't count.
+_MARKS = re.compile(
+    rf"(?:^|\s){_MARK}(?=$|[\s_-])|(?:^|\s)(?!(?:no|has|with|without|show|hide)[_-])[^\s]*[_-]{_MARK}(?=$|\s)", re.IGNORECASE
 )
 
 
+#: How many times more text a page's best container must hold than the host's for the page to differ.
+OTHER_TEMPLATE = 4
+
+
 class Block(NamedTuple):
     """A run of text and the containers around it, outermost first: (number on the page, path)."""
 
@@ -68,6 +76,11 @@ class _Open(NamedTuple):
     around: tuple[tuple[int, str], ...]
 
 
+def _path(outer: str, name: str) -> str:
+    """The path of a container: a digest of the path around it, and its own name."""
+    return f"{blake2b(outer.encode(), digest_size=8).hexdigest() if outer else ''}/{name}"
+
+
 def _wraps_parts(html: str, start: int) -> bool:
     """Whether the form whose content starts there holds parts of the page."""
     part = _PARTS.search(html, start)
@@ -114,15 +127,14 @@ def page_blocks(html: str) -> Iterator[Block]:
             top = stack[-1]
             names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m["rest"])}
             marked = tag not in ("html", "body", "main", "article") and any(map(_MARKS.search, names.values()))
-            inside = any("article" in path for _, path in top.around)
-            plain = tag == "header" and inside or tag == "form" and _wraps_parts(html, m.end())
+            plain = tag == "header" and any("article" in path for _, path in top.around) or tag == "form" and _wraps_parts(html, m.end())
             hidden = top.hidden or marked or tag in _LABELS or tag in _BOILERPLATE and not plain
             if tag in ("article", "main") and all(o.tag == "form" or not o.hidden or stack[k - 1].hidden for k, o in enumerate(stack)):
                 hidden = False
             if tag in _CONTAINERS:
                 number += 1
                 name = re.sub(r"[0-9]+", "", ".".join([tag, *sorted(names.get("class", "").lower().split())]))
-                stack.append(_Open(tag, hidden, (*top.around, (number, f"{top.around[-1][1]}/{name}"))))
+                stack.append(_Open(tag, hidden, (*top.around, (number, _path(top.around[-1][1], name)))))
             elif hidden and not top.hidden or tag in _BOILERPLATE:
                 stack.append(_Open(tag, hidden, top.around))
     if not stack[-1].hidden:
@@ -143,6 +155,8 @@ def best_container(blocks: list[Block]) -> tuple[int, str, float]:
             semantic = 3 if _ARTICLE.search(container[1]) else 1
             scores[container] = scores.get(container, 0.0) + semantic * value
             value *= 0.6
+            if value < 0.01:
+                break
     if not scores:
         return 0, "", 0.0
     (number, path), score = max(scores.items(), key=lambda item: (item[1], -item[0][0]))
@@ -160,7 +174,7 @@ def containers_outwards(blocks: list[Block], number: int) -> list[tuple[int, str
     added: list[list[str]] = [[] for _ in chain]
     for block in blocks:
         if len(block.text) > 2 * block.linked:
-            added[max(place.get(n, 0) for n, _ in block.around)].append(block.text)
+            added[next((place[n] for n, _ in reversed(block.around) if n in place), 0)].append(block.text)
     steps = []
     for (n, path), texts in zip(reversed(chain), reversed(added), strict=True):
         steps.append((n, path, "\n".join(texts)))
@@ -172,15 +186,17 @@ def containers_outwards(blocks: list[Block], number: int) -> list[tuple[int, str
 def main_text(html: str, path: str | None) -> str:
     """The text of the containers at a path, one line per block.
 
-    Without any, that of the page's best container, or of the outermost one that adds text to it.
+    Where they hold nothing, or far less than the page's best container, the page has another template:
+    then that container's text, or that of the outermost one that adds to it.
     """
     blocks = list(page_blocks(html))
-    inside = [b.text for b in blocks if any(p == path for _, p in b.around)] if path else []
-    if not inside:
-        steps = containers_outwards(blocks, best_container(blocks)[0])
+    inside = "\n".join(b.text for b in blocks if any(p == path for _, p in b.around)) if path else ""
+    number, _, score = best_container(blocks)
+    if not inside or score > 3 * OTHER_TEMPLATE * len(inside):
+        steps = containers_outwards(blocks, number)
         whole = next((n for n, _, added in reversed(steps) if added), 0)
-        inside = [b.text for b in blocks if any(n == whole for n, _ in b.around)]
-    return "\n".join(inside)
+        inside = "\n".join(b.text for b in blocks if any(n == whole for n, _ in b.around))
+    return inside
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -47,9 +47,12 @@ def trigram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first text, counts by text and column) of hashed byte trigrams, a few hundred texts at a time."""
     for first, data, offsets in text_blocks(texts):
         folded = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8).astype(np.uint32)
-        hashed = folded.copy()
-        hashed[1:] += folded[:-1] * np.uint32(257)
-        hashed[2:] += folded[:-2] * np.uint32(66047)
+        # Before a text stands white space, not the end of the text before it.
+        starts = offsets[:-1][offsets[:-1] < len(folded)]
+        before, earlier = np.roll(folded, 1), np.roll(folded, 2)
+        before[starts] = earlier[starts] = 32
+        earlier[starts[starts + 1 < len(folded)] + 1] = 32
+        hashed = folded + before * np.uint32(257) + earlier * np.uint32(66047)
         hashed = (hashed * np.uint32(2654435761)) >> np.uint32(21)
         for low in range(0, len(offsets) - 1, _ROWS):
             bounds = offsets[low : low + _ROWS + 1]

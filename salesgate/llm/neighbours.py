@@ -105,7 +105,8 @@ def _search(index: DataFrame, queries: DataFrame, width: int, probed: int, reran
             own = _matrix(asked["embedding"], width)
             own /= np.linalg.norm(own, axis=1, keepdims=True)
             ranks = np.frombuffer(b"".join(asked["pivots"].to_pylist()), np.uint8).reshape(len(who), -1)
-            near = own @ rows.T
+            # Rows that repeat a vec_id must not take the places of others.
+            copies = int(np.unique(names, return_counts=True)[1].max())
             for q in range(len(who)):
                 theirs = ranks[q][order].astype(np.int16)
                 footrule = np.abs(theirs - np.arange(order.shape[1], dtype=np.int16)).sum(axis=1)
@@ -115,10 +116,12 @@ def _search(index: DataFrame, queries: DataFrame, width: int, probed: int, reran
                 if len(fit) > 4 * k:
                     last = int(np.ceil(reranked * len(fit))) - 1
                     fit = fit[footrule[fit] <= np.partition(footrule[fit], last)[last]]
-                if len(fit) > k:
-                    fit = fit[near[q, fit] >= np.partition(near[q, fit], -k)[-k] - 1e-9]
+                if len(fit) > k * copies:
+                    near = rows[fit] @ own[q]
+                    fit = fit[near >= np.partition(near, -k * copies)[-k * copies] - 1e-9]
                 score = (rows[fit] * own[q]).sum(axis=1)
-                best = np.lexsort((names[fit], -score))[:k]
+                best = np.lexsort((names[fit], -score))
+                best = best[np.sort(np.unique(names[fit][best], return_index=True)[1])[:k]]
                 out.append((np.full(len(best), who[q]), names[fit][best], score[best]))
         query, vec, score = map(np.concatenate, zip(*out, strict=True))
         return pa.table({"query_id": query.astype(np.int64), "vec_id": vec.astype(np.int64), "score": score})
@@ -138,23 +141,24 @@ def _search(index: DataFrame, queries: DataFrame, width: int, probed: int, reran
     return pairs.applyInArrow(file_part, "query_id long, vec_id long, score double")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, exact: bool = False) -> DataFrame:
     """The k nearest vectors of every query by cosine: query_id, rank from 1, vec_id, score.
 
     Both frames have vec_id and embedding; a query is not its own neighbour. Ties go to the smaller
     vec_id. Vectors that are null or zero, or hold null or non-finite components, take no part, nor
     do those of another length than most. A query that finds fewer than k vectors in the files of
-    its pivots reads all files, so that it gets k whenever there are as many.
+    its pivots reads all files, so that it gets k whenever there are as many. Rows that repeat a vec_id
+    are one vector. With ``exact``, every query reads all files and every vector is compared.
     """
     schema = "query_id long, rank int, vec_id long, score double"
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)
     pivots = choose_pivots(vectors)
     if not len(pivots):
         return vectors.sparkSession.createDataFrame([], schema)
-    width, probed = pivots.shape[1], max(1, round(PROBED * len(pivots)))
+    width, probed = pivots.shape[1], len(pivots) if exact else max(1, round(PROBED * len(pivots)))
     index = stored(_orders(vectors, pivots, min(POSTED, len(pivots)), whole=False), "permutation-index")
     asked = stored(_orders(queries, pivots, probed, whole=True), "permutation-queries")
-    found = stored(_best(_search(index, asked, width, probed, RERANKED, k), k), "nearest-found")
+    found = stored(_best(_search(index, asked, width, probed, 1.0 if exact else RERANKED, k), k), "nearest-found")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = queries.join(full, "vec_id", "left_anti")
     if probed < len(pivots) and not short.isEmpty():
@@ -165,5 +169,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)

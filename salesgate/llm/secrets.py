@@ -37,7 +37,10 @@ _LOGIN = re.compile(
     r"""\b(?:user(?:_?name|_?id)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", re.ASCII | re.IGNORECASE
 )
 _OPAQUE = re.compile(r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Z])(?=[\w+/-]*[a-z])[\w+/-]{20,}", re.ASCII)
-_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]*://[\w.-]+(?::[0-9]+)?(?:/[\w./-]*)?|\b[\w-]+(?:\.[\w-]+)+:[0-9]{2,5}\b", re.ASCII)
+# Both forms can begin only where a run begins, and give nothing back, so a long run is read once.
+_ENDPOINT = re.compile(
+    r"(?<![\w+])[a-z][a-z0-9+]*+://[\w.-]+(?::[0-9]+)?(?:/[\w./-]*)?|(?<![\w-])(?<!\w\.)\w[\w-]*+(?:\.[\w-]++)++:[0-9]{2,5}\b", re.ASCII
+)
 
 #: What each part offers, and which offers a linked part needs within its scope.
 _OFFERS = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identity", "login": "identity", "endpoint": "place"}
