@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from builders import faulty_fortnight, wide_frame
 from salesgate.constants import CLEAN_COLUMNS
-from salesgate.plans import jobs
+from salesgate.operators import rules
+from salesgate.plans import incremental, jobs
 from salesgate.sources import files
 from salesgate.sources.warehouse import LoadVerificationError, load_and_verify
 
@@ -154,22 +156,48 @@ def test_incremental_batches_resume_and_equal_full_run(spark):
             )
     wide = wide_frame(spark, ["m01ab", "zz"], rows)
     uploads = wide.select("upload_id", "pos_id", "received_at").distinct()
-    state = f"{folder}/state"
+    state, table = f"{folder}/state", f"inc_{uuid.uuid4().hex[:8]}"
     # The first days' files have arrived, less one of day 2, which comes late.
     early = uploads.where("upload_id < 30 and upload_id != 22")
-    jobs.run_incremental_load(spark, wide.join(early, "upload_id", "left_semi"), early, state, "inc_test")
-    assert {r.upload_id for r in jobs.committed_uploads(spark, state).collect()} == {11, 12, 21}
-    location = jobs.run_incremental_load(spark, wide, uploads, state, "inc_test")
-    assert jobs.committed_uploads(spark, state).distinct().count() == 12
+    load = incremental.run_incremental_load
+    assert len(load(spark, wide.join(early, "upload_id", "left_semi"), early, state, table)) == 2
+    assert {r.upload_id for r in incremental.committed_uploads(spark, state).collect()} == {11, 12, 21}
+    assert spark.table(table).count() == 3
+    # A batch that was stopped before its commit leaves rows that don't count.
+    incremental._store_batch(wide, state, "from-stopped")
+    outcomes = load(spark, wide, uploads, state, table)
+    assert [o.initial_rows for o in outcomes] == [8, 12, 16, 20, 24]
+    assert incremental.committed_uploads(spark, state).distinct().count() == 12
     # Rerunning with nothing pending changes nothing.
-    assert jobs.run_incremental_load(spark, wide, uploads, state, "inc_test") == location
-    got = sorted(tuple(r) for r in spark.read.parquet(location).select(*CLEAN_COLUMNS).collect())
+    assert load(spark, wide, uploads, state, table) == []
+    got = sorted(tuple(r) for r in spark.table(table).select(*CLEAN_COLUMNS).collect())
     full = _config(folder + "/full", _write(wide, folder, "w"))
     jobs.run_qa_load_job(spark, full)
     want = sorted(tuple(r) for r in spark.table("daily_sales_test").select(*CLEAN_COLUMNS).collect())
     assert got == want
 
 
+def test_incremental_batches_change_old_verdicts_like_a_full_run(spark):
+    """A value that is an outlier at first becomes ordinary when many like it follow, and the other way round."""
+    import datetime as dt
+
+    folder, rows = tempfile.mkdtemp(prefix="inc-"), []
+    for day, values in enumerate([[10] * 14 + [12, 90], [88, 92] * 20, [10] * 400 + [None, "1e999x"]], 1):
+        for k, v in enumerate(values):
+            rows.append({"upload_id": day, "received_at": dt.datetime(2024, 1, day, 9), "datum": f"2024-01-{k % 28 + 1}", "m01ab": v})
+    wide = wide_frame(spark, ["m01ab"], rows)
+    uploads = wide.select("upload_id", "received_at").distinct()
+    state, table, outliers = f"{folder}/state", f"inc_{uuid.uuid4().hex[:8]}", []
+    for day in (1, 2, 3):
+        received = wide.where(f"upload_id <= {day}")
+        (outcome,) = incremental.run_incremental_load(spark, received, uploads.where(f"upload_id <= {day}"), state, table)
+        clean = rules.quarantine(received).where("rejection_reason is null").select(*CLEAN_COLUMNS)
+        assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, clean.collect()))
+        assert outcome.final_rows == clean.count()
+        outliers.append(outcome.rejected_by_reason["Statistical Outlier (Z-Score > 3)"])
+    assert outliers[0] == 1 and outliers[1] == 0 and outliers[2] > 1
+
+
 def test_latest_version_merge_is_idempotent(spark):
     import datetime as dt
 
