@@ -55,10 +55,29 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Known pieces: their hashes, sorted, and for each where its ids stand and how many they are."""
-        self._hashes, self._places = np.empty(0, np.uint64), np.empty((0, 2), np.int32)
+        """Known pieces lie in lists of falling size: their hashes, sorted, and where the ids of each stand."""
+        self._lists: list[tuple[np.ndarray, np.ndarray]] = []
         self._ids, self._used = np.empty(1 << 20, np.uint32), 0
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(start and number of ids of each piece, which pieces are new)."""
+        places, new = np.empty((len(hashes), 2), np.int64), np.arange(len(hashes))
+        for known, where in self._lists:
+            at = np.searchsorted(known, hashes[new])
+            found = known[np.minimum(at, len(known) - 1)] == hashes[new]
+            places[new[found]] = where[at[found]]
+            new = new[~found]
+        return places, new
+
+    def _keep(self, hashes: np.ndarray, places: np.ndarray) -> None:
+        """Add a list and merge the smallest ones, so that each piece is moved a few times only."""
+        self._lists.append((hashes, places))
+        while len(self._lists) > 1 and len(self._lists[-2][0]) < 4 * len(self._lists[-1][0]):
+            last, merged = self._lists.pop(), self._lists.pop()
+            merged = [np.concatenate(pair) for pair in zip(merged, last, strict=True)]
+            order = np.argsort(merged[0], kind="stable")
+            self._lists.append((merged[0][order], merged[1][order]))
+
     def _learn(self, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Encode pieces that stand one after the other, as one text, and cut the ids where each ends."""
         ids = np.array(self._tokenizer.encode(pieces.tobytes().decode(), add_special_tokens=False).ids, np.uint32)
@@ -75,30 +94,26 @@ class Encoder:
         """The ids of all texts in a row, and the bounds of each text in them; null is empty."""
         found, counts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
         for _, data, offsets in text_blocks(column):
-            if len(self._hashes) > KEPT:
+            if sum(len(known) for known, _ in self._lists) > KEPT:
                 self._forget()
             cuts = _cuts(data)
             starts = np.union1d(offsets[:-1], cuts)
             starts = starts[starts < len(data)]
             ends = np.append(starts[1:], len(data))[: len(starts)]
             hashes, first, where = np.unique(span_hashes(data, starts, ends)[0], return_index=True, return_inverse=True)
-            at = np.searchsorted(self._hashes, hashes)
-            new = np.append(self._hashes, np.uint64(0))[at] != hashes
-            new |= at == len(self._hashes)
-            if new.any():
+            places, new = self._find(hashes)
+            if len(new):
                 begin, end = starts[first[new]], ends[first[new]]
                 # Between two cuts, or from a cut to a visible ASCII sign, a piece can stand next to others like it.
                 last = data[end - 1]
                 free = np.isin(begin, cuts) & (np.isin(end, cuts) | (last > 32) & (last < 127))
-                places = np.empty((len(begin), 2), np.int64)
                 if free.any():
                     sizes = (end - begin)[free]
-                    places[free] = self._learn(_gathered(data, begin[free], sizes), sizes)
+                    places[new[free]] = self._learn(_gathered(data, begin[free], sizes), sizes)
                 for k in np.flatnonzero(~free):
-                    places[k] = self._learn(data[begin[k] : end[k]], np.array([end[k] - begin[k]]))[0]
-                self._hashes = np.insert(self._hashes, at[new], hashes[new])
-                self._places = np.insert(self._places, at[new], places, axis=0)
-            spans = self._places[at + np.cumsum(new) - new][where].astype(np.int64)
+                    places[new[k]] = self._learn(data[begin[k] : end[k]], np.array([end[k] - begin[k]]))[0]
+                self._keep(hashes[new], places[new].astype(np.int32))
+            spans = places[where]
             found.append(_gathered(self._ids, spans[:, 0], spans[:, 1]))
             upto = np.concatenate([[0], np.cumsum(spans[:, 1])])
             counts.append(np.diff(upto[np.searchsorted(starts, offsets)]))
