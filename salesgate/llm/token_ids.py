@@ -7,6 +7,7 @@ their ids and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 
 import numpy as np
@@ -32,12 +33,55 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return at[solid & ~_SPACE[after] & ~_MAYBE_SPACE[after]]
 
 
+#: How the byte-level tokenizers of this kind split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_signs() -> dict[str, int]:
+    """The character that a byte-level vocabulary writes for each byte: itself where it shows, else one from 256 on."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+def _quick_encoding(path: str):
+    """A faster encoder with the same ids, or None when the file is not a plain byte-level BPE.
+
+    Its merges must stand in the order of their ids, which is all that the faster library knows of them.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    model, split = settings["model"], settings.get("pre_tokenizer") or {}
+    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    if model.get("type", "BPE") != "BPE" or not plain or settings.get("normalizer"):
+        return None
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    signs, special = _byte_signs(), {t["content"] for t in settings.get("added_tokens", [])}
+    ranks = {bytes(signs[c] for c in token): number for token, number in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("quick", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """values[start : start + size] for every span, one after the other."""
     upto = np.cumsum(sizes)
     return values[np.repeat(starts - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, the first place of each, and which one stands at every place."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    edge = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+    where = np.empty(len(values), np.int64)
+    where[order] = np.cumsum(edge) - 1
+    return ordered[edge], order[edge], where
+
+
 class Encoder:
     """Encodes texts with the tokenizer file at ``path``."""
 
@@ -47,6 +91,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         vocabulary = self._tokenizer.get_vocab()
         special = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
+        self._special, self._quick = special, _quick_encoding(path)
         self.vocabulary = max(vocabulary.values()) + 1
         self._lengths = np.zeros(self.vocabulary, np.int64)
         for token, number in vocabulary.items():
@@ -80,7 +125,12 @@ class Encoder:
 
     def _learn(self, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Encode pieces that stand one after the other, as one text, and cut the ids where each ends."""
-        ids = np.array(self._tokenizer.encode(pieces.tobytes().decode(), add_special_tokens=False).ids, np.uint32)
+        text = pieces.tobytes().decode()
+        # Newer characters may be letters to one library and signs to the other; old alphabets are not.
+        if self._quick and pieces.max() < 0xE0 and not any(token in text for token in self._special):
+            ids = np.array(self._quick.encode_ordinary(text), np.uint32)
+        else:
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         upto = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum(sizes)) + 1
         if self._used + len(ids) > len(self._ids):
             self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
@@ -100,16 +150,18 @@ class Encoder:
             starts = np.union1d(offsets[:-1], cuts)
             starts = starts[starts < len(data)]
             ends = np.append(starts[1:], len(data))[: len(starts)]
-            hashes, first, where = np.unique(span_hashes(data, starts, ends)[0], return_index=True, return_inverse=True)
+            hashes, first, where = _distinct(span_hashes(data, starts, ends)[0])
             places, new = self._find(hashes)
             if len(new):
                 begin, end = starts[first[new]], ends[first[new]]
                 # Between two cuts, or from a cut to a visible ASCII sign, a piece can stand next to others like it.
                 last = data[end - 1]
                 free = np.isin(begin, cuts) & (np.isin(end, cuts) | (last > 32) & (last < 127))
-                if free.any():
-                    sizes = (end - begin)[free]
-                    places[new[free]] = self._learn(_gathered(data, begin[free], sizes), sizes)
+                old = np.maximum.reduceat(np.append(data, 0), np.stack([begin, end], axis=1).ravel())[::2] < 0xE0
+                for group in (free & old, free & ~old):
+                    if group.any():
+                        sizes = (end - begin)[group]
+                        places[new[group]] = self._learn(_gathered(data, begin[group], sizes), sizes)
                 for k in np.flatnonzero(~free):
                     places[new[k]] = self._learn(data[begin[k] : end[k]], np.array([end[k] - begin[k]]))[0]
                 self._keep(hashes[new], places[new].astype(np.int32))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import numpy as np
@@ -13,6 +14,7 @@ from salesgate.llm.html import extract_main_text, main_text
 from salesgate.llm.language import trigram_counts
 from salesgate.llm.neighbours import nearest_neighbours
 from salesgate.llm.secrets import base_spans, linked_spans
+from salesgate.llm.token_ids import Encoder
 
 
 def _counts(texts):
@@ -73,3 +75,12 @@ def test_repeated_vectors_displace_no_neighbours(spark):
     wanted = [(q, int(i)) for q in (0, 20, 40) for i in np.argsort(-(unit @ unit[q])) if i != q][:]
     best = [pair for q in (0, 20, 40) for pair in [p for p in wanted if p[0] == q][:5]]
     assert [(r.query_id, r.vec_id) for r in found] == best
+
+
+def test_token_ids_equal_the_plain_tokenizer():
+    coder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    signs = [*map(chr, range(1, 0x700)), *"“”—…中 　"]
+    texts = [f"a{c}b {c} {c}{c}1{c}  {c}\n{c} x{c}" for c in signs] + ["", "<|endoftext|> a<|endoftext|>", None]
+    ids, bounds = coder.encode(pa.array(texts))
+    wanted = coder._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert all(ids[a:b].tolist() == w.ids for a, b, w in zip(bounds, bounds[1:], wanted, strict=False))
