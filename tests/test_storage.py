@@ -22,3 +22,11 @@ def test_staging_files_are_compressed(spark):
     files.write_staging(row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50_000)))), folder)
     assert sum(e.stat().st_size for e in os.scandir(folder)) < 100_000
     assert files.read_staging(spark, folder).count() == 50_000
+
+
+def test_a_large_report_is_cut_into_several_files(spark):
+    folder = f"{tempfile.mkdtemp(prefix='report-')}/rejections"
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in files.REJECTION_SCHEMA if f.name != "pos_id"]
+    files.write_rejections(spark.range(0, 1_000_001, 1, 1).select(F.col("id").alias("pos_id"), *nothing), folder)
+    assert len([name for name in os.listdir(folder) if name.startswith("part-")]) == 2
+    assert files.read_rejections(spark, folder).agg(F.countDistinct("pos_id")).first()[0] == 1_000_001
