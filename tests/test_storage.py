@@ -30,3 +30,17 @@ def test_a_large_report_is_cut_into_several_files(spark):
     files.write_rejections(spark.range(0, 1_000_001, 1, 1).select(F.col("id").alias("pos_id"), *nothing), folder)
     assert len([name for name in os.listdir(folder) if name.startswith("part-")]) == 2
     assert files.read_rejections(spark, folder).agg(F.countDistinct("pos_id")).first()[0] == 1_000_001
+
+
+def test_a_merge_computes_its_delivery_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    wide = wide_frame(spark, ["r03"], [{"datum": f"2024-06-{day:02d}", "r03": day} for day in range(1, 11)])
+    store = jobs.line_store(f"{tempfile.mkdtemp(prefix='store-')}/lines")
+    store.merge(wide.mapInArrow(counted, wide.schema), jobs.merge_lines)
+    assert (seen.value, store.read(spark).count()) == (10, 10)
