@@ -44,3 +44,17 @@ def test_a_merge_computes_its_delivery_once(spark):
     store = jobs.line_store(f"{tempfile.mkdtemp(prefix='store-')}/lines")
     store.merge(wide.mapInArrow(counted, wide.schema), jobs.merge_lines)
     assert (seen.value, store.read(spark).count()) == (10, 10)
+
+
+def test_reviews_joined_to_lines_or_to_tagged_rows_decide_alike(spark):
+    wide = faulty_fortnight(spark)
+    # Verdicts made up for the test.
+    told = spark.sql("""
+        SELECT id AS review_id, 1L AS upload_id, 10L AS pos_id, datum, code AS atc_code, cell AS reported_value, verdict,
+            timestamp_ntz '2024-07-01 00:00:00' AS reviewed_at
+        FROM VALUES (1L, '2024-06-08', 'R03', '9000', 'genuine_demand'), (2L, '2024-06-08', 'N05B', '8', 'keying_error'),
+            (3L, '2024-06-03', 'R03', '20', 'keying_error'), (4L, '2024-06-04', 'R03', '21', 'keying_error') AS v(id, datum, code, cell, verdict)
+    """)
+    by_line = reviews.quarantine_reviewed(wide, told).collect()
+    assert Counter(by_line) == Counter(reviews.apply_reviews(rules.quarantine(wide), told).collect())
+    assert Counter(r.review_id for r in by_line) == {None: 44, 1: 1}
