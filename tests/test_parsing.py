@@ -74,3 +74,9 @@ def test_round2_half_away_and_no_negative_zero(spark):
     assert got[1] == 0.0 and str(got[1]) == "0.0"
     assert got[3] == -2.5
     assert got[4] is None
+
+
+def test_a_plain_cell_is_parsed_without_trimmed_copies(spark, capsys):
+    df = spark.createDataFrame([("3.5", "2024-06-03")], "quantity string, day string")
+    df.select(quantity_status("quantity"), quantity_value("quantity"), sales_date("day")).explain()
+    assert "trim(" not in capsys.readouterr().out
