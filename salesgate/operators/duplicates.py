@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesgate.operators.reshape import quote
-from salesgate.sources.workspace import checkpoint_root
+from salesgate.sources.workspace import store_once
 
 # Columns that say where a line came from rather than what it says.
 ORIGIN_COLUMNS = ("upload_id", "received_at", "line_id")
@@ -55,13 +55,12 @@ def flag_duplicate_lines(wide: DataFrame, flag: str = "is_duplicate") -> DataFra
     more lines are joined back, with null-safe equality on the key. They are stored first: adaptive
     execution splits a hot group's lines only when no aggregation feeds the join.
     """
-    checkpoint_root(wide.sparkSession)
     keys = line_key_columns(wide)
     renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
     repeated = wide.groupBy(*[F.col(quote(k)).alias(renamed[k]) for k in keys]).agg(
         F.min(F.struct("received_at", "upload_id", "line_id")).alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
-    repeated = repeated.where(F.col("_lines") > 1).drop("_lines").checkpoint()
+    repeated = store_once(repeated.where(F.col("_lines") > 1).drop("_lines"), "repeated_lines")
     cond = [F.col(quote(k)).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = wide.join(repeated, cond, "left")
     later = F.coalesce(F.col("line_id") != F.col("_first.line_id"), F.lit(False))
