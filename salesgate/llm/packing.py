@@ -117,14 +117,21 @@ class _Index:
         self._owners, self._values = owners[order], (weights[ids] * counts * (SATURATION + 1) / (counts + damping))[order]
         self._starts = np.searchsorted(ids[order], np.arange(len(weights) + 1))
 
-    def ranked(self, tail: int) -> np.ndarray:
-        """All tails, those that best match the given one first."""
+    def keep(self, unused: np.ndarray) -> None:
+        """Drop the entries of used tails, so that later searches read less."""
+        kept = unused[self._owners]
+        self._owners, self._values = self._owners[kept], self._values[kept]
+        self._starts = np.concatenate([[0], np.cumsum(kept)])[self._starts]
+
+    def ranked(self, tail: int, unused: np.ndarray) -> np.ndarray:
+        """The unused tails, those that best match the given one first."""
         terms = self._terms[self._first[tail] : self._first[tail + 1]]
         starts = self._starts[terms]
         sizes = self._starts[terms + 1] - starts
         upto = np.cumsum(sizes)
         at = np.repeat(starts - upto + sizes, sizes) + np.arange(upto[-1])
-        return np.argsort(-np.bincount(self._owners[at], self._values[at], self._size), kind="stable")
+        scores, left = np.bincount(self._owners[at], self._values[at], self._size), np.flatnonzero(unused)
+        return left[np.argsort(-scores[left], kind="stable")]
 
 
 def fill_windows(
@@ -132,8 +139,11 @@ def fill_windows(
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """(tail, first id, length, window, offset in it) of every piece, windows in order."""
     index, unused = _Index(tails, weights, mean), np.ones(len(tails), bool)
-    tail, done, number = 0, 0, 0
+    tail, done, number, indexed = 0, 0, 0, len(tails)
     while True:
+        if (left := np.count_nonzero(unused)) < 0.9 * indexed:
+            index.keep(unused)
+            indexed = left
         seed, offset, matches = tail, 0, None
         while True:
             unused[tail] = False
@@ -144,8 +154,7 @@ def fill_windows(
             if offset == window:
                 break
             if matches is None:
-                ranked = index.ranked(seed)
-                matches = iter(ranked[unused[ranked]].tolist())
+                matches = iter(index.ranked(seed, unused).tolist())
             tail, done = next(matches, None), 0
             if tail is None:
                 return

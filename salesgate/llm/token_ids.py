@@ -123,20 +123,25 @@ class Encoder:
             order = np.argsort(merged[0], kind="stable")
             self._lists.append((merged[0][order], merged[1][order]))
 
+    def _ids_of(self, data: np.ndarray) -> np.ndarray:
+        text = data.tobytes().decode()
+        # Newer characters may be letters to one library and signs to the other; old alphabets are not.
+        if self._quick and data.max() < 0xE0 and not any(token in text for token in self._special):
+            return np.array(self._quick.encode_ordinary(text), np.uint32)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _learn(self, pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Encode pieces that stand one after the other, as one text, and cut the ids where each ends."""
-        text = pieces.tobytes().decode()
-        # Newer characters may be letters to one library and signs to the other; old alphabets are not.
-        if self._quick and pieces.max() < 0xE0 and not any(token in text for token in self._special):
-            ids = np.array(self._quick.encode_ordinary(text), np.uint32)
-        else:
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        ids = self._ids_of(pieces)
         upto = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum(sizes)) + 1
+        return self._placed(ids, np.diff(upto, prepend=0))
+
+    def _placed(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Keep the ids of several pieces and return where those of each stand."""
         if self._used + len(ids) > len(self._ids):
             self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
         self._ids[self._used : self._used + len(ids)] = ids
-        counts = np.diff(upto, prepend=0)
-        places = np.stack([self._used + upto - counts, counts], axis=1)
+        places = np.stack([self._used + np.cumsum(counts) - counts, counts], axis=1)
         self._used += len(ids)
         return places
 
@@ -146,9 +151,11 @@ class Encoder:
         for _, data, offsets in text_blocks(column):
             if sum(len(known) for known, _ in self._lists) > KEPT:
                 self._forget()
-            cuts = _cuts(data)
-            starts = np.union1d(offsets[:-1], cuts)
-            starts = starts[starts < len(data)]
+            cut = np.zeros(len(data) + 1, bool)
+            cut[_cuts(data)] = True
+            begins = cut.copy()
+            begins[offsets[:-1]] = True
+            starts = np.flatnonzero(begins[:-1])
             ends = np.append(starts[1:], len(data))[: len(starts)]
             hashes, first, where = _distinct(span_hashes(data, starts, ends)[0])
             places, new = self._find(hashes)
@@ -156,14 +163,16 @@ class Encoder:
                 begin, end = starts[first[new]], ends[first[new]]
                 # Between two cuts, or from a cut to a visible ASCII sign, a piece can stand next to others like it.
                 last = data[end - 1]
-                free = np.isin(begin, cuts) & (np.isin(end, cuts) | (last > 32) & (last < 127))
-                old = np.maximum.reduceat(np.append(data, 0), np.stack([begin, end], axis=1).ravel())[::2] < 0xE0
+                free = cut[begin] & (cut[end] | (last > 32) & (last < 127))
+                newer = np.concatenate([[0], np.cumsum(data >= 0xE0)])
+                old = newer[begin] == newer[end]
                 for group in (free & old, free & ~old):
                     if group.any():
                         sizes = (end - begin)[group]
                         places[new[group]] = self._learn(_gathered(data, begin[group], sizes), sizes)
-                for k in np.flatnonzero(~free):
-                    places[new[k]] = self._learn(data[begin[k] : end[k]], np.array([end[k] - begin[k]]))[0]
+                if not free.all():
+                    alone = [self._ids_of(data[b:e]) for b, e in zip(begin[~free], end[~free], strict=True)]
+                    places[new[~free]] = self._placed(np.concatenate(alone), np.array([len(ids) for ids in alone]))
                 self._keep(hashes[new], places[new].astype(np.int32))
             spans = places[where]
             found.append(_gathered(self._ids, spans[:, 0], spans[:, 1]))

@@ -84,3 +84,16 @@ def test_token_ids_equal_the_plain_tokenizer():
     ids, bounds = coder.encode(pa.array(texts))
     wanted = coder._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert all(ids[a:b].tolist() == w.ids for a, b, w in zip(bounds, bounds[1:], wanted, strict=False))
+
+
+def test_new_words_cost_the_same_in_a_long_text():
+    coder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def seconds(first: int, count: int) -> float:
+        text = " ".join(f"w{i:x}" for i in range(first, first + count))
+        began = time.process_time()
+        coder.encode(pa.array([text]))
+        return time.process_time() - began
+
+    seconds(0, 1000)
+    assert seconds(10_000_000, 400_000) < 20 * seconds(20_000_000, 50_000)
