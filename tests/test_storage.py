@@ -77,3 +77,13 @@ def test_stored_rows_keep_the_order_of_their_lines(spark):
     paths = StreamPaths(tempfile.mkdtemp(prefix="watch-"))
     run_outlier_watch(spark.readStream.schema(wide.schema).parquet(landed), paths)
     assert _quantities(spark.read.parquet(f"{paths.output}/rows")) == cells
+
+
+def test_a_load_keeps_the_raw_texts_of_rejected_rows_only(spark):
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    config = jobs.QaJobConfig(input_path="", table_root=f"{root}/tables", reports_dir=f"{root}/reports", table_name="short_snapshot")
+    outcome = jobs.load_lines(spark, faulty_fortnight(spark), config)
+    snapshot = spark.read.parquet(outcome.tagged_path)
+    assert snapshot.where("cantidad_raw IS NOT NULL OR fecha_raw IS NOT NULL").count() == 22
+    report = files.read_rejections(spark, outcome.rejections_path)
+    assert report.where("cantidad_raw IS NOT NULL AND fecha_raw IS NOT NULL").count() == 22
