@@ -244,12 +244,12 @@ def resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells that changed between a point of sale's first and latest file for the same day and hour.
 
     Only keys (pos_id, trimmed datum, sale_hour) present in two or more files, each holding one
-    distinct line for the key, qualify. The first and last lines are picked with ``min_by`` and
-    ``max_by`` inside a partial aggregation; no window and no self-join.
+    distinct line for the key, qualify. The lines of a key are brought together once, each as a single copy;
+    the first and last ones are then picked with ``min_by`` and ``max_by``, without a window or a self-join.
     """
     wide = wide_sales(spark, tables_dir)
     measures = measure_columns(wide, WIDE_IDENTIFIERS)
-    keyed = wide.withColumn("_datum", strip_padding(F.col("datum")))
+    keyed = wide.withColumn("_datum", strip_padding(F.col("datum"))).repartition("pos_id", "_datum", "sale_hour")
     cells = F.struct(*[F.col(quote(m)).alias(f"c{i}") for i, m in enumerate(measures)])
     # A file holds one distinct line for a key when its smallest and largest lines are equal.
     line = F.struct(*[F.col(quote(c)) for c in wide.columns])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesgate.plans import analytics, quality
+from salesgate.plans import analytics, operations, quality
 
 
 def _plan(df) -> str:
@@ -30,3 +30,8 @@ def test_scan_prunes_columns_for_statistics(spark, data_root):
     # Statistics need the date and the measures, not the receipt time or the weekday.
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("weekday_name" not in s for s in scans)
+
+
+def test_changes_of_resent_lines_shuffle_each_line_once(spark, data_root):
+    plan = _plan(operations.resend_changes(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 1
