@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesgate.constants import REASON_CATALOG, RULE_REASONS
+from salesgate.constants import APPROVED_CODES, AUDIT_ENDINGS, REASON_CATALOG
 from salesgate.functions.parsing import strip_padding
 from salesgate.functions.text import region_label
 from salesgate.operators import rules
@@ -19,21 +19,30 @@ REASON = "rejection_reason"
 THRESHOLDS = (2, 3, 4, 5, 6, 8, 10)
 
 
-def rejection_cases(tagged: DataFrame) -> DataFrame:
+def rejection_cases(tagged: DataFrame, codes: Sequence[str] = APPROVED_CODES) -> DataFrame:
     """One case per point of sale, day, hour and category that ever had a rejected value, and its outcome.
 
     Files are versions of such a value. A case is corrected when the file after the last one with a
-    rejected value has none. Rows are first reduced to one per version, so the window only orders files.
+    rejected value has none. The rows of all ``codes`` are first reduced to one per file, day and hour, and
+    only days and hours with a rejected value go on, so little is moved between tasks.
     """
-    key = ["pos_id", "datum", "hora", "codigo_atc"]
-    order = F.array_position(F.array(*map(F.lit, RULE_REASONS)), F.col(REASON))
-    versions = tagged.withColumn("datum", strip_padding("fecha_raw")).groupBy(*key, "received_at", "upload_id").agg(
-        F.min(F.when(F.col(REASON).isNotNull(), F.struct(order, REASON)))[REASON].alias("reason")
+    key = ["pos_id", "datum", "hora"]
+    reasons = F.array(*map(F.lit, AUDIT_ENDINGS))
+    clean = len(AUDIT_ENDINGS) + 1
+    # The place of the row's reason in rule order, behind all of them for clean rows.
+    rank = F.coalesce(F.array_position(reasons, F.col(REASON)).cast("int"), F.lit(clean))
+    files = tagged.withColumns({"datum": strip_padding("fecha_raw"), "rank": rank}).groupBy(*key, "received_at", "upload_id").agg(
+        *[F.min(F.when(F.col("codigo_atc") == code, F.col("rank"))).alias(f"rank_{i}") for i, code in enumerate(codes)]
     )
+    first = F.array_min(F.array(*[F.col(f"rank_{i}") for i in range(len(codes))]))
+    suspect = files.withColumn("first", F.min(first).over(Window.partitionBy(*key))).where(F.col("first") < clean)
+    value = F.explode(F.array(*[F.struct(F.lit(code).alias("codigo_atc"), F.col(f"rank_{i}").alias("rank")) for i, code in enumerate(codes)]))
+    versions = suspect.select(*key, "received_at", "upload_id", value.alias("value")).select("*", "value.*").where(F.col("rank").isNotNull())
+    key = [*key, "codigo_atc"]
     following = F.lead("received_at").over(Window.partitionBy(*key).orderBy("received_at", "upload_id"))
-    rejected = versions.withColumn("next_at", following).where(F.col("reason").isNotNull())
+    rejected = versions.withColumn("next_at", following).where(F.col("rank") < clean)
     cases = rejected.groupBy(*key).agg(
-        F.max(F.struct("received_at", "upload_id", "reason", "next_at")).alias("last"),
+        F.max(F.struct("received_at", "upload_id", "rank", "next_at")).alias("last"),
         F.count(F.lit(1)).alias("rejected_versions"),
         F.min("received_at").alias("first_rejected_at"),
     )
@@ -41,7 +50,7 @@ def rejection_cases(tagged: DataFrame) -> DataFrame:
     return cases.select(
         *key,
         F.when(corrected.isNull(), "open").otherwise("corrected").alias("status"),
-        F.col("last.reason").alias("last_reason"),
+        F.get(reasons, F.col("last.rank") - 1).alias("last_reason"),
         "rejected_versions",
         "first_rejected_at",
         corrected.alias("corrected_at"),

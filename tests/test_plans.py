@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesgate.plans import analytics, operations, quality
+from salesgate.plans import analytics, investigation, operations, quality
 
 
 def _plan(df) -> str:
@@ -35,3 +35,9 @@ def test_scan_prunes_columns_for_statistics(spark, data_root):
 def test_changes_of_resent_lines_shuffle_each_line_once(spark, data_root):
     plan = _plan(operations.resend_changes(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rejection_cases_shuffle_one_row_per_file_and_hour(spark, data_root):
+    plan = _plan(investigation.rejection_case_follow_up(spark, f"{data_root}/sf0.001"))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(pos_id" in line]
+    assert shuffles and all("codigo_atc" not in s.split("hashpartitioning")[1].split(")")[0] for s in shuffles)
