@@ -41,3 +41,8 @@ def test_rejection_cases_shuffle_one_row_per_file_and_hour(spark, data_root):
     plan = _plan(investigation.rejection_case_follow_up(spark, f"{data_root}/sf0.001"))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(pos_id" in line]
     assert shuffles and all("codigo_atc" not in s.split("hashpartitioning")[1].split(")")[0] for s in shuffles)
+
+
+def test_outlier_statistics_parse_each_cell_once(spark, data_root):
+    plan = _plan(quality.quarantine_tagged(spark, f"{data_root}/sf0.001"))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
