@@ -32,6 +32,10 @@ def test_quantity_status_and_value(spark):
         ("--", "invalid", None),
         ("1.2.3", "invalid", None),
         ("5\n", "invalid", None),
+        ("\n5", "invalid", None),
+        ("0x1p3", "invalid", None),
+        ("1d", "invalid", None),
+        ("Infinity", "invalid", None),
         ("x" * 5000, "invalid", None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "raw string")

@@ -46,3 +46,9 @@ def test_rejection_cases_shuffle_one_row_per_file_and_hour(spark, data_root):
 def test_outlier_statistics_parse_each_cell_once(spark, data_root):
     plan = _plan(quality.quarantine_tagged(spark, f"{data_root}/sf0.001"))
     assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+def test_outlier_statistics_leave_out_cells_off_the_catalog(spark, data_root):
+    plan = _plan(quality.quarantine_tagged(spark, f"{data_root}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2 and sum("a10xx" in s for s in scans) == 1
