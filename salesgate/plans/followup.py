@@ -18,7 +18,7 @@ from salesgate.operators import rules
 from salesgate.plans.jobs import current_lines
 from salesgate.plans.quality import clean_rows
 from salesgate.sources.tables import wide_sales
-from salesgate.sources.workspace import checkpoint_root
+from salesgate.sources.workspace import checkpoint_root, store_once
 
 QTY = "cantidad_vendida"
 REASON = "rejection_reason"
@@ -130,15 +130,14 @@ def weekly_stock_cover_by_pos(spark: SparkSession, tables_dir: str) -> DataFrame
     in its last year. Each day's quantity is added to the periods it belongs to; periods without
     sales count as 0. A point of sale with less than a week of history has no row.
     """
-    checkpoint_root(spark)
     clean = rules.quarantine(current_lines(spark, tables_dir)).where(F.col(REASON).isNull())
-    daily = clean.groupBy("pos_id", "codigo_atc", "fecha").agg(F.sum(QTY).alias("quantity")).checkpoint()
+    daily = store_once(clean.groupBy("pos_id", "codigo_atc", "fecha").agg(F.sum(QTY).alias("quantity")), "daily_quantities")
     span = daily.groupBy("pos_id").agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"))
     span = span.select(
         "pos_id", "last", F.greatest(F.date_add("first", WEEK - 1), F.date_sub("last", COVER_YEAR)).alias("first_end")
     ).where(F.col("first_end") <= F.col("last"))
-    ends = F.sequence(F.col("fecha"), F.date_add("fecha", WEEK - 1))
-    counted = F.filter(ends, lambda d: d.between(F.col("first_end"), F.col("last")))
+    begin, end = F.greatest("fecha", "first_end"), F.least(F.date_add("fecha", WEEK - 1), F.col("last"))
+    counted = F.when(begin <= end, F.sequence(begin, end))
     # Days of no counted period keep one row without a period, so that their category isn't lost.
     weeks = (
         daily.join(span, "pos_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesgate.plans import analytics, investigation, operations, quality
+from salesgate.plans import analytics, followup, investigation, operations, quality
 
 
 def _plan(df) -> str:
@@ -52,3 +52,8 @@ def test_outlier_statistics_leave_out_cells_off_the_catalog(spark, data_root):
     plan = _plan(quality.quarantine_tagged(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 2 and sum("a10xx" in s for s in scans) == 1
+
+
+def test_stock_cover_makes_only_counted_periods(spark, data_root):
+    plan = _plan(followup.weekly_stock_cover_by_pos(spark, f"{data_root}/sf0.001"))
+    assert "lambda" not in plan
