@@ -135,11 +135,17 @@ def iterative_outlier_trim(
     if not history:
         return survivors.where(F.lit(False)).withColumn("pass_number", F.lit(None).cast("int"))
     passes = spark.createDataFrame(history, "pass_number int, codigo_atc string, lo double, hi double")
-    kept = passes.groupBy("codigo_atc").agg(F.collect_list(F.struct("lo", "hi")).alias("kept"))
-    trimmed = survivors.where(F.col(QTY).isNotNull() & ~_inside(bounds))
-    survived = F.size(F.filter("kept", lambda b: F.col(QTY).between(b["lo"], b["hi"])))
+    final = F.col("pass_number") == k - 1
+    kept = passes.groupBy("codigo_atc").agg(
+        F.collect_list(F.struct("lo", "hi")).alias("kept"),
+        F.max(F.when(final, F.col("lo"))).alias("lo"),
+        F.max(F.when(final, F.col("hi"))).alias("hi"),
+    )
     # One row per catalog code, with one interval per pass: safe to broadcast.
-    return trimmed.join(F.broadcast(kept), "codigo_atc").select(*ROW_COLUMNS, (survived + 1).alias("pass_number"))
+    bounded = survivors.where(F.col(QTY).isNotNull()).join(F.broadcast(kept), "codigo_atc")
+    trimmed = bounded.where(~F.coalesce(F.col(QTY).between(F.col("lo"), F.col("hi")), F.lit(False)))
+    survived = F.size(F.filter("kept", lambda b: F.col(QTY).between(b["lo"], b["hi"])))
+    return trimmed.select(*ROW_COLUMNS, (survived + 1).alias("pass_number"))
 
 
 def outlier_frozen_statistics(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesgate.plans import analytics, followup, investigation, operations, quality
+from salesgate.plans import analytics, followup, investigation, operations, outliers, quality
 
 
 def _plan(df) -> str:
@@ -57,3 +57,8 @@ def test_outlier_statistics_leave_out_cells_off_the_catalog(spark, data_root):
 def test_stock_cover_makes_only_counted_periods(spark, data_root):
     plan = _plan(followup.weekly_stock_cover_by_pos(spark, f"{data_root}/sf0.001"))
     assert "lambda" not in plan
+
+
+def test_trim_compares_rows_with_joined_bounds(spark, data_root):
+    plan = _plan(outliers.iterative_outlier_trim(spark, f"{data_root}/sf0.001"))
+    assert "keys: [" not in plan
