@@ -294,13 +294,15 @@ def resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_outcomes_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investigators' verdicts against the rule that tagged each reviewed value.
 
-    Only rows of reviewed uploads go on to the matching. They are reduced to distinct (cell
-    identity, outcome) pairs first, so a hot cell crosses the shuffle once per map task.
+    All lines count for the outlier statistics, but only those of reviewed uploads are tagged. Their
+    rows are reduced to distinct (cell identity, outcome) pairs first, so a hot cell crosses the
+    shuffle once per map task.
     """
+    wide = wide_sales(spark, tables_dir)
+    reviewed = wide.join(rejection_reviews(spark, tables_dir).select("upload_id"), "upload_id", "left_semi")
     keys = ["upload_id", "pos_id", "fecha_raw", "codigo_atc", "cantidad_raw"]
     outcomes = (
-        tagged_rows(spark, tables_dir)
-        .join(rejection_reviews(spark, tables_dir).select("upload_id"), "upload_id", "left_semi")
+        rules.quarantine(reviewed, stats=rules.code_statistics(wide))
         .select(*keys, F.coalesce(F.col(REASON), F.lit("clean")).alias("outcome"))
         .distinct()
     )

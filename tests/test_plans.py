@@ -59,6 +59,13 @@ def test_silent_days_are_counted_without_another_run_of_the_rules(spark, data_ro
     assert "pos_sales_wide" not in plan
 
 
+def test_reviewed_lines_are_picked_before_they_become_long_rows(spark, data_root):
+    for query in (operations.review_outcomes_by_reason, investigation.outlier_threshold_review):
+        below = _plan(query(spark, f"{data_root}/sf0.001"))
+        below = below[: below.rindex("LeftSemi")]
+        assert "pos_sales_wide" not in below[below.rindex("Expand") :], query.__name__
+
+
 def test_stock_cover_makes_only_counted_periods(spark, data_root):
     plan = _plan(followup.weekly_stock_cover_by_pos(spark, f"{data_root}/sf0.001"))
     assert "lambda" not in plan
