@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesgate.plans import analytics, followup, investigation, operations, outliers, quality
+from salesgate.plans import analytics, followup, investigation, modeling, operations, outliers, quality
 
 
 def _plan(df) -> str:
@@ -66,6 +66,11 @@ def test_reviewed_lines_are_picked_before_they_become_long_rows(spark, data_root
         assert "pos_sales_wide" not in below[below.rindex("Expand") :], query.__name__
 
 
+def test_medians_of_reviewed_values_read_stored_quantities(spark, data_root):
+    plan = _plan(modeling.review_features(spark, f"{data_root}/sf0.001"))
+    assert "pos_sales_wide" not in plan
+
+
 def test_stock_cover_makes_only_counted_periods(spark, data_root):
     plan = _plan(followup.weekly_stock_cover_by_pos(spark, f"{data_root}/sf0.001"))
     assert "lambda" not in plan
